@@ -16,6 +16,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+}
+
+# Settings fixed when the session starts; they only apply to sessions built here.
+STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -33,7 +37,7 @@ def build_session(master: str | None = None, app_name: str = "meterbox",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
+    for key, value in {**STARTUP_SETTINGS, **SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 
