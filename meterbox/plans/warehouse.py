@@ -59,18 +59,26 @@ def stage_green(raw: DataFrame, period: tuple | None = None) -> DataFrame:
                   [("trip_type", "int"), ("ehail_fee", "decimal(18,3)")], period)
 
 
-def all_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Staged green and yellow trips in one 20-column shape, tagged by service.
+def as_green_trips(green: DataFrame) -> DataFrame:
+    """Staged green trips in the shared 20-column shape, tagged 'Green'."""
+    return green.withColumn("service_type", F.lit("Green"))
 
-    Yellow rows get trip type 1 and an e-hail fee of 0. Duplicates are kept.
-    """
-    green = green.withColumn("service_type", F.lit("Green"))
-    yellow = yellow.withColumns({
+
+def as_yellow_trips(yellow: DataFrame) -> DataFrame:
+    """Staged yellow trips in the shared shape: trip type 1, e-hail fee 0, tagged 'Yellow'."""
+    return yellow.withColumns({
         "trip_type": F.lit(1).cast("int"),
         "ehail_fee": F.lit(0).cast("decimal(18,3)"),
         "service_type": F.lit("Yellow"),
     })
-    return green.unionByName(yellow)
+
+
+def all_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Staged green and yellow trips in one 20-column shape, tagged by service.
+
+    Yellow rows get trip type 1 and an e-hail fee of 0. Duplicates are kept.
+    """
+    return as_green_trips(green).unionByName(as_yellow_trips(yellow))
 
 
 def clean_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
