@@ -52,3 +52,13 @@ def assert_same_rows(spark_df, con, sql: str) -> int:
     for g, w in zip(got, want):
         assert g == w, f"first differing row:\n spark {g}\n sql   {w}"
     return len(got)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
