@@ -4,6 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def order_codes(df: DataFrame, column: str) -> DataFrame:
+    """An order-preserving integer code for every distinct non-NULL value of ``column``.
+
+    The distinct values are range-partitioned and sorted; an id assigned
+    after the sort grows with the sort order across partitions, so
+    ``code(a) < code(b)`` exactly when ``a < b``. Output: (value, code).
+    """
+    values = df.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
+    return values.orderBy("value").select("value", F.monotonically_increasing_id().alias("code"))
 
 
 def collapse_duplicates(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -12,8 +24,26 @@ def collapse_duplicates(df: DataFrame, keys: list[str], columns: list[str]) -> D
     Minimums are taken column by column, so a result row may blend values of
     different input rows. MIN combines partially on the map side, so a key
     shared by many rows never gathers them in one task.
+
+    MIN over a string needs a sort-based aggregate; string columns are
+    therefore replaced by order-preserving integer codes (from a dictionary
+    of their distinct values), so the whole aggregate stays hash-based, and
+    decoded afterwards.
     """
-    return df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in columns])
+    from meterbox.operators.joins import broadcast_if_small
+    strings = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    dictionaries = {c: broadcast_if_small(order_codes(df, c)) for c in strings}
+    encoded = df
+    for c, codes in dictionaries.items():
+        lookup = codes.select(F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__c_{c}"))
+        encoded = (encoded.join(lookup, encoded[c] == lookup[f"__v_{c}"], "left")
+                   .drop(c, f"__v_{c}").withColumnRenamed(f"__c_{c}", c))
+    grouped = encoded.groupBy(*keys).agg(*[F.min(c).alias(c) for c in columns])
+    for c, codes in dictionaries.items():
+        lookup = codes.select(F.col("code").alias(f"__c_{c}"), F.col("value").alias(f"__v_{c}"))
+        grouped = (grouped.join(lookup, grouped[c] == lookup[f"__c_{c}"], "left")
+                   .drop(c, f"__c_{c}").withColumnRenamed(f"__v_{c}", c))
+    return grouped.select(*keys, *columns)
 
 
 def top_k(df: DataFrame, order: list[Column], k: int = 1) -> DataFrame:
