@@ -318,3 +318,15 @@ def infer_fhv_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fhv_schemas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_schemas(_lines(spark, data_dir))
+
+
+def strict_fhv_load_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files the strict bulk load refuses, each with its first malformed line number."""
+    _, failures = read_strict(_lines(spark, data_dir))
+    return failures
+
+
+def tolerant_fhv_rejected_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the tolerant in-place read rejects, with file, line number and reason."""
+    _, rejected = read_tolerant(_lines(spark, data_dir))
+    return rejected

@@ -64,3 +64,8 @@ def brand_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_fields_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_product_fields(spark, read_table(spark, data_dir, "product_docs"),
                                  ["brand", "price"], run_folder(spark, "product-fields"))
+
+
+def product_docs_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product responses skipped because they are not an object with a products array."""
+    return quarantine_bodies(read_table(spark, data_dir, "product_docs"))

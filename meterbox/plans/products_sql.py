@@ -3,7 +3,8 @@
 _ITEMS = """
 WITH docs AS (
   SELECT doc_id, body FROM product_docs
-  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.products') = 'ARRAY'
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                  AND json_type(body, '$.products') = 'ARRAY' ELSE FALSE END
 ), items AS (
   SELECT doc_id, CAST(i - 1 AS INTEGER) AS item_index,
          json_extract(body, '$.products[' || (i - 1) || ']') AS item
@@ -39,3 +40,9 @@ SELECT doc_id, item_index,
             ELSE json_extract_string(item, '$.price') END AS price
 FROM items
 """
+
+PRODUCT_DOCS_QUARANTINE_SQL = """
+SELECT doc_id, fetched_at, body FROM product_docs
+WHERE NOT COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                        AND json_type(body, '$.products') = 'ARRAY' ELSE FALSE END, FALSE)
+"""
