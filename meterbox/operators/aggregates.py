@@ -18,21 +18,31 @@ def order_codes(df: DataFrame, column: str) -> DataFrame:
     return values.orderBy("value").select("value", F.monotonically_increasing_id().alias("code"))
 
 
-def collapse_duplicates(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def collapse_duplicates(df: DataFrame, keys: list[str], columns: list[str],
+                        encode_strings: bool = True,
+                        dictionaries: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per key, each other column the minimum of its non-NULL values.
 
     Minimums are taken column by column, so a result row may blend values of
     different input rows. MIN combines partially on the map side, so a key
     shared by many rows never gathers them in one task.
 
-    MIN over a string needs a sort-based aggregate; string columns are
-    therefore replaced by order-preserving integer codes (from a dictionary
-    of their distinct values), so the whole aggregate stays hash-based, and
-    decoded afterwards.
+    MIN over a string needs a sort-based aggregate. With ``encode_strings``
+    string columns are replaced by order-preserving integer codes (from a
+    dictionary of their distinct values, or the frame of candidate values
+    given in ``dictionaries``), so the whole aggregate stays hash-based, and
+    decoded afterwards. Callers that never read the string results pass
+    ``encode_strings=False``: Catalyst then prunes those minimums entirely.
     """
     from meterbox.operators.joins import broadcast_if_small
-    strings = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
-    dictionaries = {c: broadcast_if_small(order_codes(df, c)) for c in strings}
+    strings = ([c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+               if encode_strings else [])
+    given = dictionaries or {}
+    dictionaries = {}
+    for c in strings:
+        values = given.get(c)
+        codes = order_codes(df, c) if values is None else order_codes(values, values.columns[0])
+        dictionaries[c] = broadcast_if_small(codes)
     encoded = df
     for c, codes in dictionaries.items():
         lookup = codes.select(F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__c_{c}"))

@@ -230,4 +230,4 @@ def monthly_trip_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_pickup_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_pickup_zone_revenue(build_fact(spark, data_dir))
+    return daily_pickup_zone_revenue(build_fact(spark, data_dir, encode_strings=False))

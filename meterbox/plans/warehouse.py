@@ -81,19 +81,23 @@ def all_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return as_green_trips(green).unionByName(as_yellow_trips(yellow))
 
 
-def clean_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
+def clean_trips(trips: DataFrame, payments: DataFrame, encode_strings: bool = True) -> DataFrame:
     """Deduplicated trips with payment labels and a surrogate ``trip_id``.
 
     Payment codes are labelled first (NULL reads 0, unknown codes read
     'Unknown'); then rows collapse per vendor, service, pickup zone and pickup
     time, every other column taking its own minimum. The key is hashed once,
-    after grouping.
+    after grouping. ``encode_strings=False`` suits plans that never read the
+    flag or label columns (see :func:`collapse_duplicates`).
     """
     labelled = lookup_with_default(trips, payments, "payment_type", "payment_type",
                                    "description", "payment_type_description", 0,
                                    UNKNOWN_PAYMENT)
     others = [c for c in CLEAN_COLUMNS if c not in DEDUP_KEYS and c != "trip_id"]
-    grouped = collapse_duplicates(labelled, DEDUP_KEYS, others)
+    labels = payments.select(F.col("description").alias("label")).unionByName(
+        payments.sparkSession.createDataFrame([(UNKNOWN_PAYMENT,)], "label string"))
+    grouped = collapse_duplicates(labelled, DEDUP_KEYS, others, encode_strings,
+                                  {"payment_type_description": labels})
     with_id = grouped.withColumn(
         "trip_id", surrogate_key("vendor_id", "pickup_datetime", "pickup_location_id",
                                  "service_type"))
@@ -166,12 +170,16 @@ def staged_feeds(spark: SparkSession, data_dir: str, period: tuple | None = None
 
 
 def build_fact(spark: SparkSession, data_dir: str, period: tuple | None = None,
-               source_files=None) -> DataFrame:
-    """The trip fact over the raw tables, as one lazy plan."""
+               source_files=None, encode_strings: bool = True) -> DataFrame:
+    """The trip fact over the raw tables, as one lazy plan.
+
+    Pass ``encode_strings=False`` when only numeric, key and zone columns of
+    the fact are read (marts, reports).
+    """
     green, yellow = staged_feeds(spark, data_dir, period, source_files)
     payments = read_table(spark, data_dir, "payment_types")
     zones = read_table(spark, data_dir, "taxi_zones")
-    return trip_fact(clean_trips(all_trips(green, yellow), payments), zones)
+    return trip_fact(clean_trips(all_trips(green, yellow), payments, encode_strings), zones)
 
 
 def build_clean(spark: SparkSession, data_dir: str, period: tuple | None = None) -> DataFrame:
@@ -182,7 +190,7 @@ def build_clean(spark: SparkSession, data_dir: str, period: tuple | None = None)
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly zone revenue mart over the raw tables."""
-    return monthly_zone_revenue(build_fact(spark, data_dir))
+    return monthly_zone_revenue(build_fact(spark, data_dir, encode_strings=False))
 
 
 # ---------------------------------------------------------------------------
@@ -223,7 +231,7 @@ def trip_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor dimension over the fact of all trips."""
-    return vendor_dimension(build_fact(spark, data_dir))
+    return vendor_dimension(build_fact(spark, data_dir, encode_strings=False))
 
 
 def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
