@@ -17,6 +17,7 @@ from meterbox.operators.quality import enforce_contract
 from meterbox.operators.writers import table_exists
 from meterbox.plans.landing import months_between
 from meterbox.schemas import FACT_CONTRACT, struct_of
+from meterbox.session import checkpointed
 
 FACT_KEY = "trip_id"
 
@@ -52,7 +53,7 @@ def load_fact(spark: SparkSession, fact: DataFrame, path: str, full_refresh: boo
         fact.write.mode("overwrite").parquet(path)
         return spark.read.schema(schema).parquet(path)
     target = spark.read.schema(schema).parquet(path)
-    todo = merges.load_incremental(fact, target, "pickup_datetime").checkpoint()
+    todo = checkpointed(merges.load_incremental(fact, target, "pickup_datetime"))
     todo.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 

@@ -24,7 +24,7 @@ from meterbox.functions.expressions import row_fingerprint, row_fingerprint_byte
 from meterbox.operators.merges import keep_earliest_file, merge_insert_only
 from meterbox.operators.writers import append_rows, ensure_table
 from meterbox.schemas import FEED_COLUMNS, FEED_TIMES, struct_of
-from meterbox.session import run_folder
+from meterbox.session import checkpointed, run_folder
 from meterbox.sources.tables import read_table
 
 CODE_COLUMNS = {"vendorid", "ratecodeid", "pulocationid", "dolocationid"}
@@ -101,7 +101,7 @@ def land_files(spark: SparkSession, feed: str, raw: DataFrame, target_path: str)
     """
     schema = struct_of(landed_columns(feed))
     target = ensure_table(spark, target_path, schema)
-    inserted = new_rows(fingerprint_file(feed, raw), target).checkpoint()
+    inserted = checkpointed(new_rows(fingerprint_file(feed, raw), target))
     append_rows(inserted, target_path)
     return spark.read.schema(schema).parquet(target_path)
 
@@ -114,7 +114,8 @@ def land_month(spark: SparkSession, feed: str, raw: DataFrame, target_path: str)
     """
     schema = struct_of(landed_columns(feed))
     target = ensure_table(spark, target_path, schema)
-    inserted = merge_insert_only(fingerprint_file(feed, raw), target, "unique_row_id").checkpoint()
+    inserted = checkpointed(merge_insert_only(fingerprint_file(feed, raw), target,
+                                              "unique_row_id"))
     append_rows(inserted, target_path)
     return inserted
 

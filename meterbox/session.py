@@ -68,3 +68,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the cluster's checkpoint folder, cutting its lineage.
+
+    The folder comes from the session; only when none is set is one chosen
+    under the shared root (the warehouse folder), never a machine-local path.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(spark)}/meterbox-checkpoints")
+    return df.checkpoint(eager=True)

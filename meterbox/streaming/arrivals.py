@@ -27,6 +27,7 @@ from meterbox.plans.warehouse import (
     stage_yellow, trip_fact,
 )
 from meterbox.schemas import FEED_COLUMNS, struct_of
+from meterbox.session import checkpointed
 
 FILE_LOG_SCHEMA = "file_name string, batch_id bigint"
 
@@ -123,7 +124,7 @@ def ingest_arrivals(spark: SparkSession, feed: str, source: str, target_path: st
         rows = landing.fingerprint_file(feed, fresh)
         target = spark.read.schema(schema).parquet(target_path)
         inserted = merge_insert_only(_earliest_by_arrival(rows, order), target, "unique_row_id")
-        inserted.checkpoint().write.mode("append").parquet(target_path)
+        checkpointed(inserted).write.mode("append").parquet(target_path)
         _log_files(spark, fresh, log_path, batch_id)
 
     stream = _delivered_stream(spark, feed, source, max_files_per_trigger)
@@ -150,10 +151,10 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
 
     def merge(feed: str):
         def run(batch: DataFrame, batch_id: int) -> None:
-            fresh = _new_files_only(spark, batch, log_path).checkpoint()
+            fresh = checkpointed(_new_files_only(spark, batch, log_path))
             trips = (as_yellow_trips(stage_yellow(fresh)) if feed == "yellow"
                      else as_green_trips(stage_green(fresh)))
-            incoming = clean_trips(trips, payments).withColumn(
+            incoming = clean_trips(trips, payments, encode_strings=False).withColumn(
                 "pickup_month", F.trunc(F.col("pickup_datetime").cast("date"), "month"))
             months = incoming.select(F.col("pickup_month").alias("__month")).distinct()
             if table_exists(spark, state_path):
@@ -164,8 +165,8 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
                 stored = None
             merged = incoming if stored is None else incoming.unionByName(stored)
             others = [c for c in CLEAN_COLUMNS if c not in DEDUP_KEYS]
-            state = (merged.groupBy(*DEDUP_KEYS, "pickup_month")
-                     .agg(*[F.min(c).alias(c) for c in others])).checkpoint()
+            state = checkpointed(merged.groupBy(*DEDUP_KEYS, "pickup_month")
+                                 .agg(*[F.min(c).alias(c) for c in others]))
             (state.repartition("pickup_month").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month")
              .parquet(state_path))
