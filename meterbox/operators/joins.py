@@ -78,3 +78,16 @@ def after_latest(df: DataFrame, other: DataFrame, ts: str, other_ts: str | None
     if everything_if_empty:
         passes = latest.isNull() | passes
     return df.filter(passes)
+
+
+def inner_roles(fact: DataFrame, dim: DataFrame, dim_key: str,
+                roles: dict[str, dict[str, str]], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join one lookup once per role with inner joins; a fact row unmatched in any role vanishes."""
+    small = broadcast_if_small(dim, max_rows)
+    out = fact
+    for fact_key, picks in roles.items():
+        side = small.select(F.col(dim_key).alias(f"__key_{fact_key}"),
+                            *[F.col(src).alias(dst) for src, dst in picks.items()])
+        out = out.join(side, out[fact_key] == side[f"__key_{fact_key}"], "inner").drop(
+            f"__key_{fact_key}")
+    return out

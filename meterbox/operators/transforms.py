@@ -71,3 +71,16 @@ def on_dates(df: DataFrame, ts_or_date: str, first, last=None, is_date: bool = F
 def like(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """SQL LIKE match, where '_' is one character and '%' any run."""
     return df.filter(F.col(column).like(pattern))
+
+
+def where(df: DataFrame, *predicates: Column) -> DataFrame:
+    """Rows meeting every predicate (comparisons joined by AND)."""
+    out = df
+    for predicate in predicates:
+        out = out.filter(predicate)
+    return out
+
+
+def preview(df: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` rows; ``n=0`` gives an empty frame that still carries the schema."""
+    return df.limit(n)

@@ -231,3 +231,27 @@ def monthly_trip_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_pickup_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_pickup_zone_revenue(build_fact(spark, data_dir, encode_strings=False))
+
+
+def table_size(df: DataFrame) -> DataFrame:
+    """Row count of a table, external table, mart or staged view.
+
+    Only the row count is needed, so the scan reads no data columns.
+    """
+    return count_rows(df, "rows")
+
+
+def location_columns(trips: DataFrame, columns: list[str]) -> DataFrame:
+    """A scan of just the named location columns (one or two), as in pruning checks."""
+    return trips.select(*columns)
+
+
+def location_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup and drop-off locations of every yellow trip (a two-column scan)."""
+    return location_columns(read_table(spark, data_dir, "yellow_trips"),
+                            ["PULocationID", "DOLocationID"])
+
+
+def table_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the yellow feed."""
+    return table_size(read_table(spark, data_dir, "yellow_trips"))

@@ -87,3 +87,11 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, pickup_location_id, service
 FROM ({TRIP_FACT_SQL}) f
 GROUP BY 1, 2, 3, 4
 """
+
+LOCATION_COLUMNS_SQL = """
+SELECT PULocationID, DOLocationID FROM yellow_trips
+"""
+
+TABLE_SIZE_SQL = """
+SELECT COUNT(*) AS rows FROM yellow_trips
+"""

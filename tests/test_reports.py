@@ -64,3 +64,19 @@ def test_one_column_query_reads_one_column(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_text(R.short_trip_count_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(lpep_pickup_datetime), IsNotNull(trip_distance)" in plan
+
+
+def test_two_column_scan_reads_two_columns(spark, sf001):
+    plan = plan_text(R.location_columns_job(spark, sf001))
+    assert "ReadSchema: struct<PULocationID:bigint,DOLocationID:bigint>" in plan
+    assert R.table_size_job(spark, sf001).first()["rows"] == \
+        spark.read.parquet(f"{sf001}/yellow_trips.parquet").count()
+
+
+def test_inner_roles_drop_unmatched(spark):
+    from meterbox.operators.joins import inner_roles
+    # Rows made up for the test: zone 9 has no lookup row.
+    fact = spark.createDataFrame([(1, 2), (1, 9)], "pu int, do int")
+    zones = spark.createDataFrame([(1, "A"), (2, "B")], "id int, zone string")
+    out = inner_roles(fact, zones, "id", {"pu": {"zone": "pu_zone"}, "do": {"zone": "do_zone"}})
+    assert [tuple(r) for r in out.collect()] == [(1, 2, "A", "B")]
