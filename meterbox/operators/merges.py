@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbox.operators.joins import after_latest
+from meterbox.operators.joins import after_latest, broadcast_if_small
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -38,12 +38,22 @@ def keep_earliest_file(batch: DataFrame, key: str, order: str = "filename") -> D
 
     This equals loading the files one at a time in that order with an
     insert-only merge, in one pass: a row survives exactly when no earlier
-    file holds its key. The first file per key is a map-side-combined
-    aggregate, semi-joined back on (key, file).
+    file holds its key. File names are replaced by order-preserving integer
+    codes (bounded by the number of files), so the first file per key is a
+    hash aggregate combined on the map side; it is then semi-joined back on
+    (key, code).
     """
-    first = batch.groupBy(key).agg(F.min(order).alias("__first"))
-    cond = (batch[key] == first[key]) & (batch[order] == first["__first"])
-    return batch.join(first, cond, "left_semi")
+    from meterbox.operators.aggregates import order_codes, small_encoding
+    encoding = small_encoding(batch, order)
+    if encoding is not None:
+        coded = batch.withColumn("__code", encoding.encode(F.col(order)))
+    else:
+        codes = broadcast_if_small(order_codes(batch, order)).select(
+            F.col("value").alias("__file"), F.col("code").alias("__code"))
+        coded = batch.join(codes, batch[order].eqNullSafe(codes["__file"]), "left").drop("__file")
+    first = coded.groupBy(key).agg(F.min("__code").alias("__first"))
+    cond = (coded[key] == first[key]) & coded["__code"].eqNullSafe(first["__first"])
+    return coded.join(first, cond, "left_semi").drop("__code")
 
 
 def load_incremental(df: DataFrame, target: DataFrame | None, ts: str) -> DataFrame:

@@ -50,10 +50,17 @@ def _new_files_only(spark: SparkSession, batch: DataFrame, log_path: str) -> Dat
     """
     seen = _loaded_files(spark, log_path).select(F.col("file_name").alias("source_file"))
     fresh = batch.join(seen, "source_file", "left_anti")
-    delivery = F.struct(F.col("__delivered_at"), F.col("__delivery"))
-    first = fresh.groupBy("source_file").agg(F.min(delivery).alias("__first"))
-    keep = fresh.join(first, (fresh["source_file"] == first["source_file"])
-                      & (delivery == first["__first"]), "left_semi")
+    # One row per (file name, delivery) before picking the first delivery, so
+    # the pick runs over deliveries, not over trip rows.
+    deliveries = fresh.select("source_file", "__delivered_at", "__delivery").distinct()
+    first = (deliveries.groupBy("source_file")
+             .agg(F.min(F.struct("__delivered_at", "__delivery")).alias("__first"))
+             .select("source_file", F.col("__first.__delivered_at").alias("__at"),
+                     F.col("__first.__delivery").alias("__from")))
+    keep = fresh.join(first,
+                      (fresh["source_file"] == first["source_file"])
+                      & (fresh["__delivered_at"] == first["__at"])
+                      & (fresh["__delivery"] == first["__from"]), "left_semi")
     return keep.drop("__delivered_at", "__delivery")
 
 
