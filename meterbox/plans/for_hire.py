@@ -105,7 +105,9 @@ def load_files(lines: DataFrame, target: str) -> DataFrame:
     All files land in one write job partitioned by file name, so each file
     lands whole or not at all; returns the per-file load report.
     """
-    good_rows(lines).drop("line_no").write.mode("append").partitionBy("file_name").parquet(target)
+    from meterbox.operators.writers import by_partition_value
+    (by_partition_value(good_rows(lines).drop("line_no"), "file_name")
+     .write.mode("append").partitionBy("file_name").parquet(target))
     return load_report(lines)
 
 
@@ -256,7 +258,8 @@ def convert_to_parquet(lines: DataFrame, target: str, done_months: list[str]) ->
     rows = good_rows(lines).withColumn(
         "file_month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
     todo = rows.filter(~F.col("file_month").isin(done_months)) if done_months else rows
-    (todo.select("file_month", *COLUMNS).repartition("file_month")
+    from meterbox.operators.writers import by_partition_value
+    (by_partition_value(todo.select("file_month", *COLUMNS), "file_month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_month").parquet(target))
 

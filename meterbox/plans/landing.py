@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterbox.functions.expressions import row_fingerprint, row_fingerprint_bytes
 from meterbox.operators.merges import keep_earliest_file, merge_insert_only
-from meterbox.operators.writers import append_rows, ensure_table
+from meterbox.operators.writers import append_rows, by_partition_value, ensure_table
 from meterbox.schemas import FEED_COLUMNS, FEED_TIMES, struct_of
 from meterbox.session import checkpointed, run_folder
 from meterbox.sources.tables import read_table
@@ -161,7 +161,8 @@ def land_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> Dat
     """
     schema = struct_of(daily_columns(feed))
     monthly_path, target_path = f"{root}/monthly", f"{root}/by_day"
-    fingerprint_daily(feed, raw).write.mode("overwrite").partitionBy("filename").parquet(monthly_path)
+    (by_partition_value(fingerprint_daily(feed, raw), "filename")
+     .write.mode("overwrite").partitionBy("filename").parquet(monthly_path))
     batch = spark.read.parquet(monthly_path).select(*schema.fieldNames())
     target = ensure_table(spark, target_path, schema)
     batch_days = batch.select("pickup_date").distinct()
@@ -169,7 +170,7 @@ def land_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> Dat
                          "left_semi")
     inserted = merge_insert_only(keep_earliest_file(batch, "unique_row_id"), pruned,
                                  "unique_row_id")
-    (inserted.repartition("pickup_date").write.mode("append")
+    (by_partition_value(inserted, "pickup_date").write.mode("append")
      .partitionBy("pickup_date").parquet(target_path))
     return spark.read.schema(schema).parquet(target_path)
 

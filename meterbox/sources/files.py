@@ -203,6 +203,7 @@ def csv_to_parquet(spark: SparkSession, files_by_month: dict[str, str], target:
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    (out.repartition("file_month").write.mode("overwrite")
+    from meterbox.operators.writers import by_partition_value
+    (by_partition_value(out, "file_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(target))
     return sorted(todo)

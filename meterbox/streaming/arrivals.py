@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.operators.merges import merge_insert_only
-from meterbox.operators.writers import ensure_table, table_exists
+from meterbox.operators.writers import by_partition_value, ensure_table, table_exists
 from meterbox.plans import landing
 from meterbox.plans.warehouse import (
     CLEAN_COLUMNS, DEDUP_KEYS, as_green_trips, as_yellow_trips, clean_trips, monthly_zone_revenue, stage_green,
@@ -174,12 +174,12 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
             others = [c for c in CLEAN_COLUMNS if c not in DEDUP_KEYS]
             state = checkpointed(merged.groupBy(*DEDUP_KEYS, "pickup_month")
                                  .agg(*[F.min(c).alias(c) for c in others]))
-            (state.repartition("pickup_month").write.mode("overwrite")
+            (by_partition_value(state, "pickup_month").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month")
              .parquet(state_path))
             fact = trip_fact(state.select(*CLEAN_COLUMNS), zones)
             mart = monthly_zone_revenue(fact).withColumn("month_key", F.col("revenue_month"))
-            (mart.repartition("month_key").write.mode("overwrite")
+            (by_partition_value(mart, "month_key").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("month_key")
              .parquet(mart_path))
             _log_files(spark, fresh, log_path, batch_id)
