@@ -165,9 +165,7 @@ def land_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> Dat
      .write.mode("overwrite").partitionBy("filename").parquet(monthly_path))
     batch = spark.read.parquet(monthly_path).select(*schema.fieldNames())
     target = ensure_table(spark, target_path, schema)
-    batch_days = batch.select("pickup_date").distinct()
-    pruned = target.join(batch_days, target["pickup_date"].eqNullSafe(batch_days["pickup_date"]),
-                         "left_semi")
+    pruned = prune_to_days(target, batch, "pickup_date")
     inserted = merge_insert_only(keep_earliest_file(batch, "unique_row_id"), pruned,
                                  "unique_row_id")
     (by_partition_value(inserted, "pickup_date").write.mode("append")
@@ -175,6 +173,28 @@ def land_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> Dat
     return spark.read.schema(schema).parquet(target_path)
 
 
+PRUNE_DAY_LIMIT = 10_000
+
+
+def prune_to_days(target: DataFrame, batch: DataFrame, day_column: str,
+                  limit: int = PRUNE_DAY_LIMIT) -> DataFrame:
+    """The target rows on the batch's days (NULL day included), read by partition.
+
+    A bounded probe collects the batch's distinct days; up to ``limit`` of
+    them become a partition filter, so only those day folders are listed
+    and read. Beyond that the target is semi-joined on the day instead.
+    """
+    probe = batch.select(day_column).distinct().limit(limit + 1).collect()
+    if len(probe) > limit:
+        days = batch.select(F.col(day_column).alias("__day")).distinct()
+        return target.join(days, target[day_column].eqNullSafe(days["__day"]), "left_semi")
+    values = [r[0] for r in probe if r[0] is not None]
+    keep = F.col(day_column).isin(values) if values else F.lit(False)
+    if any(r[0] is None for r in probe):
+        keep = keep | F.col(day_column).isNull()
+    return target.filter(keep)
+
+
 def reload_staging(spark: SparkSession, feed: str, raw_file: DataFrame, path: str) -> DataFrame:
     """Empty the staging table at ``path`` and refill it with one file's fingerprinted rows.
 

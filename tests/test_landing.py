@@ -104,3 +104,18 @@ def test_fifteen_days_open_at_most_fifteen_partitions(spark, sf001, scratch_dir)
     b = {r[0] for r in active_vendors(stored, "2020-03-01", "2020-03-15",
                                       day_column="dropoff_date").collect()}
     assert a == b
+
+
+def test_daily_merge_prunes_target_days(spark, sf001, scratch_dir):
+    raw = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    landing.land_daily(spark, "yellow", raw.filter(F.col("source_file") < "yellow_tripdata_2020-03.csv"),
+                       scratch_dir)
+    target = spark.read.parquet(f"{scratch_dir}/by_day")
+    batch = landing.fingerprint_daily(
+        "yellow", raw.filter(F.col("source_file") == "yellow_tripdata_2020-03.csv"))
+    pruned = landing.prune_to_days(target, batch, "pickup_date")
+    assert "PartitionFilters: [" in plan_text(pruned)
+    a = merge_insert_only(keep_earliest_file(batch, "unique_row_id"), pruned, "unique_row_id")
+    b = merge_insert_only(keep_earliest_file(batch, "unique_row_id"), target, "unique_row_id")
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
