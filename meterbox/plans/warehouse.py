@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.functions.expressions import (
-    minutes_between, month_start, surrogate_key, vendor_name,
+    minutes_between, month_start, safe_cast, surrogate_key, vendor_name,
 )
 from meterbox.operators.aggregates import collapse_duplicates, exact_mean
 from meterbox.operators.joins import left_roles, lookup_with_default
@@ -35,12 +35,18 @@ DEDUP_KEYS = ["vendor_id", "service_type", "pickup_location_id", "pickup_datetim
 
 
 def _stage(raw: DataFrame, pickup: str, dropoff: str, extra: list[tuple[str, str]],
-           period: tuple | None) -> DataFrame:
+           period: tuple | None, safe: dict[str, bool] | None = None) -> DataFrame:
     raw = drop_null_keys(raw, "VendorID")
     if period is not None:
         raw = sample_period(raw, pickup, *period)
     raw_name = {**_RAW_NAMES, "pickup_datetime": pickup, "dropoff_datetime": dropoff}
-    spec = [(raw_name.get(name, name), name, dtype) for name, dtype in STAGED_COLUMNS + extra]
+    spec = []
+    for name, dtype in STAGED_COLUMNS + extra:
+        source = raw_name.get(name, name)
+        if safe and name in safe:
+            spec.append((safe_cast(source, dtype, safe[name]), name, dtype))
+        else:
+            spec.append((source, name, dtype))
     return conform(raw, spec)
 
 
@@ -53,10 +59,16 @@ def stage_yellow(raw: DataFrame, period: tuple | None = None) -> DataFrame:
     return _stage(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", [], period)
 
 
-def stage_green(raw: DataFrame, period: tuple | None = None) -> DataFrame:
-    """Staged green trips: as yellow, keeping trip type and e-hail fee."""
+def stage_green(raw: DataFrame, period: tuple | None = None, strict: bool = True) -> DataFrame:
+    """Staged green trips: as yellow, keeping trip type and e-hail fee.
+
+    Rate code, payment type and trip type go through :func:`safe_cast`:
+    ``strict=False`` turns values that do not convert into NULL instead of
+    failing the job.
+    """
     return _stage(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime",
-                  [("trip_type", "int"), ("ehail_fee", "decimal(18,3)")], period)
+                  [("trip_type", "int"), ("ehail_fee", "decimal(18,3)")], period,
+                  {"rate_code_id": strict, "payment_type": strict, "trip_type": strict})
 
 
 def as_green_trips(green: DataFrame) -> DataFrame:
