@@ -85,15 +85,20 @@ def _log_files(spark: SparkSession, rows: DataFrame, log_path: str, batch_id: in
 
 def _earliest_by_arrival(batch: DataFrame, arrival: DataFrame | None) -> DataFrame:
     # Within one micro-batch holding several files, an identity keeps the rows
-    # of the file that arrived first (file name breaks ties).
+    # of the file that arrived first; files missing from the arrival order come
+    # after all others, by name. The order is an integer, so the first file per
+    # identity is a hash aggregate.
+    from meterbox.operators.aggregates import OrderEncoding
+    names = [r[0] for r in batch.select("filename").distinct().collect()]
+    by_name = OrderEncoding([n for n in names if n is not None])
     if arrival is None:
-        ranked = batch.withColumn("__rank", F.lit(0))
+        ranked = batch.withColumn("__rank", F.lit(None).cast("bigint"))
     else:
         ranked = batch.join(F.broadcast(arrival.select(
             F.col("file_name").alias("filename"), F.col("arrival_rank").alias("__rank"))),
             "filename", "left")
-    ranked = ranked.withColumn("__order", F.struct(F.coalesce("__rank", F.lit(1 << 30)),
-                                                   F.col("filename")))
+    ranked = ranked.withColumn("__order", F.coalesce(
+        F.col("__rank").cast("bigint"), F.lit(1 << 40) + by_name.encode(F.col("filename"))))
     first = ranked.groupBy("unique_row_id").agg(F.min("__order").alias("__first"))
     keep = ranked.join(first, (ranked["unique_row_id"] == first["unique_row_id"])
                        & (ranked["__order"] == first["__first"]), "left_semi")
@@ -101,7 +106,11 @@ def _earliest_by_arrival(batch: DataFrame, arrival: DataFrame | None) -> DataFra
 
 
 def arrival_order(deliveries: DataFrame, feed: str | None = None) -> DataFrame:
-    """(file_name, arrival_rank) from a delivery log: earliest arrival first, ties by name."""
+    """(file_name, arrival_rank) from a delivery log: earliest arrival first, ties by name.
+
+    The log holds one row per delivered file, so ranking it in one ordered
+    window is bounded by the number of files, not by trip rows.
+    """
     log = deliveries if feed is None else deliveries.filter(F.col("feed") == feed)
     first = log.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
     from pyspark.sql import Window
