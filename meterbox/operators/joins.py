@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       materialize: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The bound is checked with a bounded count (it stops reading after
+    The bound is checked with a bounded probe (it stops reading after
     ``max_rows + 1`` rows). Larger inputs are returned unchanged and Spark
     plans a shuffle join, which adaptive execution may still turn into a
     broadcast once real sizes are known.
+
+    With ``materialize`` the probed rows themselves are kept (a small local
+    relation), so an expensive small result — an aggregate over all input
+    rows — is computed once instead of once for the probe and again for the
+    join.
     """
+    if materialize:
+        rows = df.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            return df
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

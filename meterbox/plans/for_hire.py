@@ -180,7 +180,7 @@ def detect_types(lines: DataFrame) -> DataFrame:
     Lines whose field count differs from the header are ignored. The work is
     one exploded aggregate over (file, column), combined on the map side.
     """
-    facts = broadcast_if_small(C.file_facts(lines, []))
+    facts = broadcast_if_small(C.file_facts(lines, []), C.FILE_LIMIT, materialize=True)
     parsed = (C.data_lines(lines).join(facts, "file_name")
               .filter(~F.col("unreadable") & (F.col("width") == F.col("header_width"))))
     cells = parsed.select("file_name", F.posexplode("fields").alias("pos", "value"))

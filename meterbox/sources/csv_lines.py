@@ -22,6 +22,8 @@ CONTROL_CHARACTER = r"[\p{Cntrl}&&[^\t]]"
 # The only accepted timestamp text: YYYY-MM-DD HH:MM:SS.
 TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
+# Per-file facts of at most this many files are shipped to every task.
+FILE_LIMIT = 100_000
 
 
 def split_fields(line: Column) -> Column:
@@ -109,7 +111,7 @@ def by_header(lines: DataFrame, columns: list[str]) -> DataFrame:
     Adds ``unreadable`` (file-level), ``width`` and ``header_width``; unknown
     header columns are dropped and columns the header lacks are NULL.
     """
-    facts = broadcast_if_small(file_facts(lines, columns))
+    facts = broadcast_if_small(file_facts(lines, columns), FILE_LIMIT, materialize=True)
     joined = data_lines(lines).join(facts.drop("header"), "file_name", "left")
     return joined.withColumns({
         name: F.when(F.col(f"idx_{name}") > 0, F.try_element_at("fields", F.col(f"idx_{name}")))
