@@ -5,7 +5,7 @@ from meterbox.schemas import FEED_COLUMNS, FEED_TIMES
 _CODES = {"vendorid", "ratecodeid", "pulocationid", "dolocationid"}
 
 
-def _identity(feed: str, with_fare: bool) -> str:
+def identity_text(feed: str, with_fare: bool) -> str:
     pickup, dropoff = FEED_TIMES[feed]
     fields = ["VendorID", pickup, dropoff, "PULocationID", "DOLocationID"]
     if with_fare:
@@ -13,7 +13,7 @@ def _identity(feed: str, with_fare: bool) -> str:
     return "concat(" + ", ".join(f"COALESCE(CAST({f} AS VARCHAR), '')" for f in fields) + ")"
 
 
-def _raw_columns(feed: str, daily: bool) -> str:
+def raw_columns(feed: str, daily: bool) -> str:
     out = []
     for name, dtype in FEED_COLUMNS[feed]:
         low = name.lower()
@@ -29,8 +29,8 @@ def _raw_columns(feed: str, daily: bool) -> str:
 def _landed_sql(feed: str) -> str:
     return f"""
 WITH b AS (
-  SELECT md5({_identity(feed, True)}) AS unique_row_id, source_file AS filename,
-         {_raw_columns(feed, False)}
+  SELECT md5({identity_text(feed, True)}) AS unique_row_id, source_file AS filename,
+         {raw_columns(feed, False)}
   FROM {feed}_trips
 ), f AS (SELECT unique_row_id, MIN(filename) AS first_file FROM b GROUP BY unique_row_id)
 SELECT b.* FROM b JOIN f ON b.unique_row_id = f.unique_row_id AND b.filename = f.first_file
@@ -41,8 +41,8 @@ def _daily_sql(feed: str) -> str:
     pickup, _ = FEED_TIMES[feed]
     return f"""
 WITH b AS (
-  SELECT unhex(md5({_identity(feed, False)})) AS unique_row_id, source_file AS filename,
-         {_raw_columns(feed, True)}, CAST({pickup} AS DATE) AS pickup_date
+  SELECT unhex(md5({identity_text(feed, False)})) AS unique_row_id, source_file AS filename,
+         {raw_columns(feed, True)}, CAST({pickup} AS DATE) AS pickup_date
   FROM {feed}_trips
 ), f AS (SELECT unique_row_id, MIN(filename) AS first_file FROM b GROUP BY unique_row_id)
 SELECT b.* FROM b JOIN f ON b.unique_row_id = f.unique_row_id AND b.filename = f.first_file
@@ -55,8 +55,8 @@ LAND_YELLOW_DAILY_SQL = _daily_sql("yellow")
 LAND_GREEN_DAILY_SQL = _daily_sql("green")
 
 STAGE_MONTH_FILE_SQL = f"""
-SELECT md5({_identity('green', True)}) AS unique_row_id, source_file AS filename,
-       {_raw_columns('green', False)}
+SELECT md5({identity_text('green', True)}) AS unique_row_id, source_file AS filename,
+       {raw_columns('green', False)}
 FROM green_trips WHERE source_file = 'green_tripdata_2020-03.csv'
 """
 
