@@ -32,11 +32,11 @@ def json_records(docs: DataFrame, body: str, field: str, keep: list[str]) -> Dat
 
     Adds ``item_index`` (0-based position) and ``record``, the element as a
     map of its keys to their JSON text. Bodies that are not an object with
-    that array yield no rows.
+    that array parse to no array and yield no rows, so each body is parsed
+    once; :func:`unparseable` lists them.
     """
     schema = f"struct<{field}: array<map<string,string>>>"
-    parsed = docs.filter(parsed_ok(F.col(body), field)).withColumn(
-        "__doc", F.from_json(F.col(body), schema))
+    parsed = docs.withColumn("__doc", F.from_json(F.col(body), schema))
     return parsed.select(*keep, F.posexplode(f"__doc.{field}").alias("item_index", "record"))
 
 
