@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterbox.functions.expressions import row_fingerprint, row_fingerprint_bytes
 from meterbox.operators.merges import keep_earliest_file, merge_insert_only
-from meterbox.operators.writers import append_rows, by_partition_value, ensure_table
+from meterbox.operators.writers import by_partition_value, ensure_table
 from meterbox.schemas import FEED_COLUMNS, FEED_TIMES, struct_of
 from meterbox.session import checkpointed, run_folder
 from meterbox.sources.tables import read_table
@@ -94,16 +94,52 @@ def new_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     return merge_insert_only(keep_earliest_file(batch, "unique_row_id"), target, "unique_row_id")
 
 
+LANDED_PARTITION = "pickup_month"
+
+
+def stored_landed_schema(feed: str):
+    """Schema of the stored landed table: the declared columns plus the pickup month.
+
+    Rows are stored partitioned by the first day of their pickup month
+    (NULL pickups in the NULL partition). Identical rows share a pickup time,
+    so a merge only needs the target months the batch touches.
+    """
+    return struct_of(landed_columns(feed) + [(LANDED_PARTITION, "date")])
+
+
+def with_pickup_month(feed: str, rows: DataFrame) -> DataFrame:
+    """Add the pickup month partition value to fingerprinted rows."""
+    pickup, _ = FEED_TIMES[feed]
+    return rows.withColumn(LANDED_PARTITION, F.trunc(F.col(pickup.lower()).cast("date"), "month"))
+
+
+def read_landed(spark: SparkSession, feed: str, path: str) -> DataFrame:
+    """The landed table at ``path`` with its declared columns."""
+    declared = [name for name, _ in landed_columns(feed)]
+    return spark.read.schema(stored_landed_schema(feed)).parquet(path).select(*declared)
+
+
+def _merge_into_landed(spark: SparkSession, feed: str, batch: DataFrame, target_path: str,
+                       replay: bool) -> DataFrame:
+    target = ensure_table(spark, target_path, stored_landed_schema(feed))
+    rows = with_pickup_month(feed, batch)
+    pruned = prune_to_days(target, rows, LANDED_PARTITION)
+    if replay:
+        rows = keep_earliest_file(rows, "unique_row_id")
+    inserted = checkpointed(merge_insert_only(rows, pruned, "unique_row_id"))
+    (by_partition_value(inserted, LANDED_PARTITION).write.mode("append")
+     .partitionBy(LANDED_PARTITION).parquet(target_path))
+    return inserted.drop(LANDED_PARTITION)
+
+
 def land_files(spark: SparkSession, feed: str, raw: DataFrame, target_path: str) -> DataFrame:
     """Land every file of ``raw`` into the table at ``target_path`` and return the table.
 
     The table is created typed if absent; rows are appended, never updated.
+    Only the target months the batch touches are read for the merge.
     """
-    schema = struct_of(landed_columns(feed))
-    target = ensure_table(spark, target_path, schema)
-    inserted = checkpointed(new_rows(fingerprint_file(feed, raw), target))
-    append_rows(inserted, target_path)
-    return spark.read.schema(schema).parquet(target_path)
+    _merge_into_landed(spark, feed, fingerprint_file(feed, raw), target_path, replay=True)
+    return read_landed(spark, feed, target_path)
 
 
 def land_month(spark: SparkSession, feed: str, raw: DataFrame, target_path: str) -> DataFrame:
@@ -112,12 +148,7 @@ def land_month(spark: SparkSession, feed: str, raw: DataFrame, target_path: str)
     The inserted rows are checkpointed before the append, so the returned
     frame does not re-run the anti-join against the grown table.
     """
-    schema = struct_of(landed_columns(feed))
-    target = ensure_table(spark, target_path, schema)
-    inserted = checkpointed(merge_insert_only(fingerprint_file(feed, raw), target,
-                                              "unique_row_id"))
-    append_rows(inserted, target_path)
-    return inserted
+    return _merge_into_landed(spark, feed, fingerprint_file(feed, raw), target_path, replay=False)
 
 
 def month_file(feed: str, year: int, month: int) -> str:

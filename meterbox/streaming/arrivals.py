@@ -130,24 +130,26 @@ def ingest_arrivals(spark: SparkSession, feed: str, source: str, target_path: st
     keeps the rows of the file that arrived first, which equals merging the
     files one at a time in arrival order.
     """
-    schema = struct_of(landing.landed_columns(feed))
-    ensure_table(spark, target_path, schema)
+    stored = landing.stored_landed_schema(feed)
+    ensure_table(spark, target_path, stored)
     log_path = f"{target_path}__files"
     order = None if arrival is None else arrival.cache()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_files_only(spark, batch, log_path)
-        rows = landing.fingerprint_file(feed, fresh)
-        target = spark.read.schema(schema).parquet(target_path)
-        inserted = merge_insert_only(_earliest_by_arrival(rows, order), target, "unique_row_id")
-        checkpointed(inserted).write.mode("append").parquet(target_path)
+        rows = landing.with_pickup_month(feed, landing.fingerprint_file(feed, fresh))
+        target = spark.read.schema(stored).parquet(target_path)
+        pruned = landing.prune_to_days(target, rows, landing.LANDED_PARTITION)
+        inserted = merge_insert_only(_earliest_by_arrival(rows, order), pruned, "unique_row_id")
+        (by_partition_value(checkpointed(inserted), landing.LANDED_PARTITION).write
+         .mode("append").partitionBy(landing.LANDED_PARTITION).parquet(target_path))
         _log_files(spark, fresh, log_path, batch_id)
 
     stream = _delivered_stream(spark, feed, source, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(target_path)
+    return landing.read_landed(spark, feed, target_path)
 
 
 def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: str,

@@ -42,7 +42,7 @@ def test_backfill_equals_month_by_month(spark, sf001, scratch_dir):
                            f"{scratch_dir}/monthly")
     once = landing.backfill(spark, "green", raw, "2019-01", "2020-12", f"{scratch_dir}/replay")
     twice = landing.backfill(spark, "green", raw, "2019-01", "2020-12", f"{scratch_dir}/replay")
-    monthly = spark.read.parquet(f"{scratch_dir}/monthly")
+    monthly = landing.read_landed(spark, "green", f"{scratch_dir}/monthly")
     assert once.count() == twice.count() == monthly.count()
     assert monthly.exceptAll(twice.select(*monthly.columns)).count() == 0
 
@@ -119,3 +119,15 @@ def test_daily_merge_prunes_target_days(spark, sf001, scratch_dir):
     b = merge_insert_only(keep_earliest_file(batch, "unique_row_id"), target, "unique_row_id")
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
+
+
+def test_monthly_merge_reads_only_touched_months(spark, sf001, scratch_dir):
+    raw = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    path = f"{scratch_dir}/landed"
+    landing.land_files(spark, "yellow", raw.filter(F.col("source_file") < "yellow_tripdata_2020-03.csv"), path)
+    target = spark.read.schema(landing.stored_landed_schema("yellow")).parquet(path)
+    batch = landing.with_pickup_month("yellow", landing.fingerprint_file(
+        "yellow", raw.filter(F.col("source_file") == "yellow_tripdata_2020-03.csv")))
+    pruned = landing.prune_to_days(target, batch, landing.LANDED_PARTITION)
+    assert "PartitionFilters: [" in plan_text(pruned)
+    assert pruned.count() < target.count()
