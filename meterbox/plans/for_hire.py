@@ -309,9 +309,13 @@ def read_strict_fhv_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_tolerant_fhv_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    lines.createOrReplaceTempView("fhv_external_lines")
-    rows, _ = read_tolerant(spark.table("fhv_external_lines"))
+    """Register the for-hire lines as an external table over their files, then read it."""
+    import uuid
+
+    from meterbox.session import table_path
+    from meterbox.sources.tables import external_parquet
+    name = f"fhv_csv_external_{uuid.uuid4().hex[:10]}"
+    rows, _ = read_tolerant(external_parquet(spark, name, table_path(data_dir, "fhv_csv_lines")))
     return rows
 
 
