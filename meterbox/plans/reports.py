@@ -255,3 +255,47 @@ def location_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the yellow feed."""
     return table_size(read_table(spark, data_dir, "yellow_trips"))
+
+
+def late_arrivals(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rows per delivered file whose pickup falls before the file's month, by months late.
+
+    ``months_late`` is the whole months between the pickup month and the
+    file's month (1 = the previous month). Pickups in or after the file's
+    month and NULL pickups are not late.
+    """
+    from meterbox.schemas import FEED_TIMES
+    parts = []
+    for feed, df in feeds.items():
+        pickup, _ = FEED_TIMES[feed]
+        file_month = F.to_date(F.concat(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1),
+                                        F.lit("-01")))
+        parts.append(df.select(F.lit(feed).alias("feed"), "source_file",
+                               file_month.alias("file_month"),
+                               month_start(pickup).alias("pickup_month")))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    late = union.filter(F.col("pickup_month") < F.col("file_month")).withColumn(
+        "months_late", F.months_between("file_month", "pickup_month").cast("int"))
+    return late.groupBy("feed", "source_file", "months_late").agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def vendor_monthly_activity(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and distinct active pickup days per vendor, service and month."""
+    monthly = fact.withColumn("revenue_month", month_start("pickup_datetime")).withColumn(
+        "pickup_day", F.col("pickup_datetime").cast("date"))
+    return monthly.groupBy("vendor_id", "service_type", "revenue_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").cast("decimal(38,3)").alias("revenue"),
+        F.count_distinct("pickup_day").alias("active_days"))
+
+
+def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrivals({"yellow": read_table(spark, data_dir, "yellow_trips"),
+                          "green": read_table(spark, data_dir, "green_trips")})
+
+
+def vendor_monthly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor_monthly_activity(build_fact(spark, data_dir, encode_strings=False))

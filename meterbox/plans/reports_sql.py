@@ -95,3 +95,31 @@ SELECT PULocationID, DOLocationID FROM yellow_trips
 TABLE_SIZE_SQL = """
 SELECT COUNT(*) AS rows FROM yellow_trips
 """
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH u AS (
+  SELECT 'yellow' AS feed, source_file,
+         CAST(regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) || '-01' AS DATE) AS file_month,
+         CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month
+  FROM yellow_trips
+  UNION ALL
+  SELECT 'green', source_file,
+         CAST(regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) || '-01' AS DATE),
+         CAST(date_trunc('month', lpep_pickup_datetime) AS DATE)
+  FROM green_trips
+)
+SELECT feed, source_file,
+       CAST((year(file_month) - year(pickup_month)) * 12 + month(file_month) - month(pickup_month)
+            AS INTEGER) AS months_late,
+       COUNT(*) AS rows
+FROM u WHERE pickup_month < file_month
+GROUP BY 1, 2, 3
+"""
+
+VENDOR_MONTHLY_ACTIVITY_SQL = f"""
+SELECT vendor_id, service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       COUNT(*) AS trips, CAST(SUM(total_amount) AS DECIMAL(38,3)) AS revenue,
+       COUNT(DISTINCT CAST(pickup_datetime AS DATE)) AS active_days
+FROM ({TRIP_FACT_SQL}) f
+GROUP BY 1, 2, 3
+"""

@@ -13,7 +13,8 @@ from tests.compare import assert_same_rows, duck, plan_text
 REPORTS = ["short_trip_count", "longest_trip_day", "top_pickup_zone_day", "top_tip_dropoff_zone",
            "top_tip_dropoff_zone_by_joins", "file_row_counts", "distinct_pickup_locations",
            "zero_fare_count", "active_vendors_by_dropoff", "top_revenue_zone_year",
-           "monthly_trip_total", "daily_pickup_zone_revenue"]
+           "monthly_trip_total", "daily_pickup_zone_revenue", "late_arrival_report",
+           "vendor_monthly_activity"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
