@@ -121,7 +121,7 @@ def read_typed(lines: DataFrame) -> DataFrame:
     return typed(parsed).select("file_name", *COLUMNS)
 
 
-def _positional_checks(parsed: DataFrame, integers) -> tuple:
+def _positional_checks(integers) -> tuple:
     times_ok = F.lit(True)
     for name in FOR_HIRE_TIME_COLUMNS:
         times_ok = times_ok & C.time_ok(F.col(name))
@@ -146,7 +146,7 @@ def read_strict(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     first malformed line number).
     """
     parsed = C.by_position(lines, COLUMNS)
-    times_ok, numbers_ok = _positional_checks(parsed, C.integer_ok)
+    times_ok, numbers_ok = _positional_checks(C.integer_ok)
     checked = parsed.withColumn("malformed", (F.col("width") != len(COLUMNS)) | ~times_ok
                                 | ~numbers_ok)
     failures = (checked.filter("malformed").groupBy("file_name")
@@ -162,7 +162,7 @@ def read_tolerant(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected (not padded); returns (accepted rows, rejected lines).
     """
     parsed = C.by_position(lines, COLUMNS)
-    times_ok, numbers_ok = _positional_checks(parsed, C.integral_ok)
+    times_ok, numbers_ok = _positional_checks(C.integral_ok)
     reason = (F.when(F.col("width") < len(COLUMNS), "field_count")
               .when(~times_ok, "bad_time").when(~numbers_ok, "bad_number"))
     checked = parsed.withColumn("reason", reason)
@@ -337,3 +337,20 @@ def tolerant_fhv_rejected_lines_job(spark: SparkSession, data_dir: str) -> DataF
     """Lines the tolerant in-place read rejects, with file, line number and reason."""
     _, rejected = read_tolerant(_lines(spark, data_dir))
     return rejected
+
+
+def base_daily_trips(staged: DataFrame) -> DataFrame:
+    """Staged trips per dispatching base and pickup date, with the share of shared rides.
+
+    A shared ride carries ``sr_flag = 1``. A base holding a large share of all
+    rows is combined on the map side before the shuffle.
+    """
+    return (staged.groupBy("dispatching_base_num",
+                           F.col("pickup_datetime").cast("date").alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col("sr_flag") == 1).alias("shared_trips"))
+            .withColumn("shared_share", F.col("shared_trips") / F.col("trips")))
+
+
+def for_hire_base_daily_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return base_daily_trips(stage_for_hire(_lines(spark, data_dir)))

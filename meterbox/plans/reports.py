@@ -135,14 +135,16 @@ def active_vendors(trips: DataFrame, first: str, last: str, ts: str = "tpep_drop
     """Distinct vendors with a drop-off on the days ``first`` to ``last``.
 
     Pass ``day_column`` when reading a table partitioned by drop-off date, so
-    the filter prunes partitions instead of reading every file.
+    the filter prunes partitions instead of reading every file. The vendor
+    column is found by name whatever its case (raw ``VendorID`` or landed
+    ``vendorid``).
     """
     if day_column:
         picked = on_dates(trips, day_column, first, last, is_date=True)
     else:
         picked = on_dates(trips, ts, first, last)
-    return picked.select(F.col("VendorID").alias("vendorid") if "VendorID" in trips.columns
-                         else F.col("vendorid").cast("bigint").alias("vendorid")).distinct()
+    vendor = next(c for c in trips.columns if c.lower() == "vendorid")
+    return picked.select(F.col(vendor).cast("bigint").alias("vendorid")).distinct()
 
 
 def top_revenue_zone(mart: DataFrame, service: str, year: int) -> DataFrame:

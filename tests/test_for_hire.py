@@ -175,3 +175,16 @@ def test_small_type_detection(small):
     assert ("c.csv", "SR_Flag") not in types
     merged = H.merge_schemas(small)
     assert "trip_note" in merged.columns and merged.count() == 5
+
+
+def test_base_daily_trips_match_line_rules(lines):
+    df, rows = lines
+    _, staged = brute_force(rows)
+    want = {}
+    for base, pickup, _, _, _, flag, _ in staged:
+        key = (base, pickup.date() if pickup else None)
+        trips, shared = want.get(key, (0, 0))
+        want[key] = (trips + 1, shared + (1 if flag == 1 else 0))
+    got = {(r["dispatching_base_num"], r["pickup_date"]): (r["trips"], r["shared_trips"])
+           for r in H.base_daily_trips(H.stage_for_hire(df)).collect()}
+    assert got == want
