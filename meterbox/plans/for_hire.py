@@ -214,6 +214,7 @@ def merged_types(detected: DataFrame) -> dict[str, str]:
     per_name = (detected.withColumn("name", F.lower("column_name"))
                 .groupBy("name").agg(F.collect_set("detected_type").alias("types")))
     merged = {}
+    # One row per distinct header column name: bounded by header widths.
     for row in per_name.collect():
         types = sorted(set(row["types"]))
         if len(types) == 1:
@@ -269,6 +270,7 @@ def converted_months(spark: SparkSession, target: str) -> list[str]:
     from meterbox.operators.writers import table_exists
     if not table_exists(spark, target):
         return []
+    # One row per stored month partition (only the partition column is read).
     rows = spark.read.parquet(target).select("file_month").distinct().collect()
     return sorted(r["file_month"] for r in rows)
 

@@ -88,9 +88,16 @@ def _earliest_by_arrival(batch: DataFrame, arrival: DataFrame | None) -> DataFra
     # of the file that arrived first; files missing from the arrival order come
     # after all others, by name. The order is an integer, so the first file per
     # identity is a hash aggregate.
-    from meterbox.operators.aggregates import OrderEncoding
-    names = [r[0] for r in batch.select("filename").distinct().collect()]
-    by_name = OrderEncoding([n for n in names if n is not None])
+    from meterbox.operators.aggregates import order_codes, small_encoding
+    from meterbox.operators.joins import broadcast_if_small
+    by_name = small_encoding(batch, "filename")
+    if by_name is None:
+        codes = broadcast_if_small(order_codes(batch, "filename")).select(
+            F.col("value").alias("__name"), F.col("code").alias("__name_code"))
+        batch = batch.join(codes, batch["filename"] == codes["__name"], "left").drop("__name")
+        name_code = F.col("__name_code")
+    else:
+        name_code = by_name.encode(F.col("filename"))
     if arrival is None:
         ranked = batch.withColumn("__rank", F.lit(None).cast("bigint"))
     else:
@@ -98,11 +105,11 @@ def _earliest_by_arrival(batch: DataFrame, arrival: DataFrame | None) -> DataFra
             F.col("file_name").alias("filename"), F.col("arrival_rank").alias("__rank"))),
             "filename", "left")
     ranked = ranked.withColumn("__order", F.coalesce(
-        F.col("__rank").cast("bigint"), F.lit(1 << 40) + by_name.encode(F.col("filename"))))
+        F.col("__rank").cast("bigint"), F.lit(1 << 40) + name_code))
     first = ranked.groupBy("unique_row_id").agg(F.min("__order").alias("__first"))
     keep = ranked.join(first, (ranked["unique_row_id"] == first["unique_row_id"])
                        & (ranked["__order"] == first["__first"]), "left_semi")
-    return keep.drop("__rank", "__order")
+    return keep.drop("__rank", "__order", "__name_code")
 
 
 def arrival_order(deliveries: DataFrame, feed: str | None = None) -> DataFrame:
