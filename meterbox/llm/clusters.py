@@ -11,8 +11,9 @@ from meterbox.session import checkpointed
 SALTS = 8
 
 
-def join_hot(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
-    """Inner join where one `key` may hold a large share of `left`.
+def join_hot(left: DataFrame, right: DataFrame, key: str, spread: str,
+             how: str = "inner") -> DataFrame:
+    """Inner or left join where one `key` may hold a large share of `left`.
 
     The left rows of a key are dealt over `SALTS` tasks by their `spread` column;
     `right`, which has few rows, is repeated for each of them.
@@ -20,7 +21,7 @@ def join_hot(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFr
     salted = left.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
     repeated = right.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"),
                                                              F.lit(SALTS - 1).cast("long"))))
-    return salted.join(repeated, [key, "salt"]).drop("salt")
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
 def in_order(edges: DataFrame) -> DataFrame:
@@ -56,20 +57,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def name_components(members: DataFrame, components: DataFrame) -> DataFrame:
+def name_components(members: DataFrame, components: DataFrame,
+                    facts: DataFrame | None = None) -> DataFrame:
     """Add `component_id`, the smallest `id` of a component, to rows of (`id`, `node`, ...).
 
     Nodes outside `components` stand alone. A component whose ids are all null has
-    a null `component_id`.
+    a null `component_id`. `facts` may give more columns for each `node`.
     """
     smallest = members.groupBy("node").agg(F.min("id").alias("id"))
     placed = smallest.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     named = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     # Stored first, so that adaptive execution can split a hot node in the last join.
-    by_node = checkpointed(placed.select("node", "component").join(named, "component")
-                           .select("node", "component_id"))
-    return members.join(by_node, "node")
+    by_node = placed.select("node", "component").join(named, "component").drop("component")
+    if facts is not None:
+        by_node = by_node.join(facts, "node")
+    return members.join(checkpointed(by_node), "node")
 
 
 class Labels:
@@ -118,12 +121,12 @@ def whole_groups(batches, keys: list[str], rows: int):
         yield pd.concat(held, ignore_index=True)
 
 
-def deal_groups(rows: DataFrame, key: str, spread: str, chunk: int) -> DataFrame:
+def split_groups(rows: DataFrame, key: str, spread: str, chunk: int) -> DataFrame:
     """Drop rows that are alone under their `key` and split large groups.
 
     A group of more than `chunk` rows is cut into parts by hash, and each pair of
     parts (`low`, `high`) becomes a group of its own, so that all rows still meet.
-    `part` tells which part a row belongs to. Rows are partitioned by group and sorted.
+    `part` tells which part a row belongs to.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("size")).where("size > 1")
     parts = join_hot(rows, sizes.select(key, F.ceil(F.col("size") / chunk).alias("parts")),
@@ -131,7 +134,10 @@ def deal_groups(rows: DataFrame, key: str, spread: str, chunk: int) -> DataFrame
     parts = parts.withColumn("part", F.pmod(F.xxhash64(spread, F.lit(1)), F.col("parts")))
     met = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"),
                                                          F.col("parts") - 1)))
-    met = (met.withColumn("low", F.least("part", "other"))
-           .withColumn("high", F.greatest("part", "other")).drop("parts", "other"))
-    group = [key, "low", "high"]
-    return met.repartition(*group).sortWithinPartitions(*group)
+    return (met.withColumn("low", F.least("part", "other"))
+            .withColumn("high", F.greatest("part", "other")).drop("parts", "other"))
+
+
+def side_by_side(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Rows partitioned by group, the rows of each group next to each other."""
+    return rows.repartition(*group).sortWithinPartitions(*group)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.llm.clusters import join_hot
+from meterbox.llm.expressions import bind
 from meterbox.session import checkpointed, table_path
 
 MIN_SITES = 10
@@ -84,10 +85,10 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES,
 
 def without_lines(text: str, cut: str) -> Column:
     """The text without the lines at the positions in `cut`; as it is where that is null."""
-    lines = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
-    return F.when(F.col(cut).isNull(), F.col(text)).otherwise(
-        F.array_join(F.transform(kept, lambda i: lines[i]), "\n"))
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+    return F.when(F.col(cut).isNull(), F.col(text)).otherwise(bind(F.split(text, "\n"), rest))
 
 
 def remove_shared_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbox.llm.clusters import (
-    Labels, connected_components, deal_groups, name_components, whole_groups,
+    Labels, connected_components, name_components, side_by_side, split_groups, whole_groups,
 )
 from meterbox.session import checkpointed, table_path
 
@@ -31,6 +31,7 @@ HASH_SEED = 42
 BLOCK_ROWS = 1024
 GROUP_ROWS = 16384
 QUERIES = 256
+GROUP = ["key", "low", "high"]
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -116,7 +117,7 @@ def link_groups(fingerprints: DataFrame, radius: int) -> DataFrame:
     rows = fingerprints.select("node").distinct().select("node", F.explode(keys).alias("key"))
 
     def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in whole_groups(batches, ["key", "low", "high"], BLOCK_ROWS):
+        for block in whole_groups(batches, GROUP, BLOCK_ROWS):
             values = np.unique(block["node"].to_numpy())
             labels = Labels(len(values))
             for rows, cols in links_within(values, radius):
@@ -124,7 +125,8 @@ def link_groups(fingerprints: DataFrame, radius: int) -> DataFrame:
             linked = labels.of != np.arange(len(values))
             yield pd.DataFrame({"a": values[linked], "b": values[labels.of[linked]]})
 
-    return deal_groups(rows, "key", "node", GROUP_ROWS).mapInPandas(connect, "a long, b long")
+    groups = split_groups(rows, "key", "node", GROUP_ROWS).select("node", *GROUP)
+    return side_by_side(groups, GROUP).mapInPandas(connect, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
