@@ -129,40 +129,28 @@ def automaton(path: str) -> TokenAutomaton:
 
 
 def encode_texts(text: Column | str, tokenizer_file: str | None = None) -> Column:
-    """Token ids of each text as packed little-endian unsigned 32-bit integers.
+    """A struct of each text's `token_ids` and of the text `decoded` from them.
 
-    Null and empty texts give an empty value. `tokenizer_file` must be readable on
-    every executor.
+    Ids are packed as little-endian unsigned 32-bit integers. Null and empty texts give
+    empty values. `tokenizer_file` must be readable on every executor.
     """
     path = tokenizer_file or word_bpe.default_tokenizer_file()
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoding = automaton(path).encode
-        return pd.Series([encoding(t) if t else b"" for t in texts], dtype=object)
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        codec = automaton(path)
+        packed = [codec.encode(t) if t else b"" for t in texts]
+        return pd.DataFrame({"token_ids": packed, "decoded": [codec.decode(ids) for ids in packed]})
 
     return encode.asNondeterministic()(text)
 
 
-def decode_ids(packed: Column | str, tokenizer_file: str | None = None) -> Column:
-    """The text of packed token ids: token strings with word ends, space-separated."""
-    path = tokenizer_file or word_bpe.default_tokenizer_file()
-
-    @F.pandas_udf("string")
-    def decode(values: pd.Series) -> pd.Series:
-        decoding = automaton(path).decode
-        return pd.Series([decoding(v) if v else "" for v in values], dtype=object)
-
-    return decode(packed)
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """`doc_id`, the packed `token_ids` of each whole text, and the `decoded` text.
 
     One row per row of `docs`; repeated rows stay, a null text counts as empty.
     """
-    encoded = docs.select("doc_id", encode_texts("text", tokenizer_file).alias("token_ids"))
-    return encoded.withColumn("decoded", decode_ids("token_ids", tokenizer_file))
+    return docs.select("doc_id", encode_texts("text", tokenizer_file).alias("codes")).select("doc_id", "codes.*")
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,16 +98,24 @@ def simple_pattern(pattern: str) -> str:
 
 
 class WordCache(dict):
-    """Results by word, filled on demand and emptied when it reaches its size."""
+    """Results by word, filled on demand.
 
-    def __init__(self, compute: Callable, size: int = 400_000):
+    At `size` words the cache starts anew and the full one is kept behind it, so that
+    words still in use are taken over and rare ones are forgotten.
+    """
+
+    def __init__(self, compute: Callable, size: int = 300_000):
         super().__init__()
-        self.compute, self.size = compute, size
+        self.compute, self.size, self.older = compute, size, {}
 
     def __missing__(self, word):
         if len(self) >= self.size:
+            self.older = dict(self)
             self.clear()
-        self[word] = result = self.compute(word)
+        result = self.older.get(word)
+        if result is None:
+            result = self.compute(word)
+        self[word] = result
         return result
 
 
