@@ -47,8 +47,14 @@ def surrogate_key(*columns: str | Column) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
+def _identity_part(value: Column) -> Column:
+    """A value as text: NULL is empty and negative zero equals zero."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    return F.when(text == "-0.0", "0.0").otherwise(text)
+
+
 def _fingerprint_text(columns, separator: str) -> Column:
-    parts = [F.coalesce(_col(c).cast("string"), F.lit("")) for c in columns]
+    parts = [_identity_part(_col(c)) for c in columns]
     return F.concat_ws(separator, *parts)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterbox.session import checkpointed
 
 # Dictionaries up to this many values are held as literal arrays in the plan;
 # larger ones are joined as data.
@@ -17,10 +18,12 @@ def order_codes(df: DataFrame, column: str) -> DataFrame:
 
     The distinct values are range-partitioned and sorted; an id assigned
     after the sort grows with the sort order across partitions, so
-    ``code(a) < code(b)`` exactly when ``a < b``. Output: (value, code).
+    ``code(a) < code(b)`` exactly when ``a < b``. The codes are stored once, so
+    every use sees the same ones. Output: (value, code).
     """
     values = df.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    return values.orderBy("value").select("value", F.monotonically_increasing_id().alias("code"))
+    return checkpointed(values.orderBy("value").select(
+        "value", F.monotonically_increasing_id().alias("code")))
 
 
 class OrderEncoding:

@@ -81,13 +81,14 @@ def after_latest(df: DataFrame, other: DataFrame, ts: str, other_ts: str | None
     """Rows strictly later than the latest ``ts`` of ``other``.
 
     The maximum is an uncorrelated scalar subquery, so the comparison stays
-    one distributed plan. When ``other`` has no non-NULL time, every row
-    passes if ``everything_if_empty`` (a first load), else none does.
+    one distributed plan. When ``other`` has no rows, every row passes if
+    ``everything_if_empty`` (a first load), else none does. When it has rows
+    but no non-NULL time, none passes.
     """
     latest = other.agg(F.max(other_ts or ts)).scalar()
     passes = F.col(ts) > latest
     if everything_if_empty:
-        passes = latest.isNull() | passes
+        passes = (other.agg(F.count(F.lit(1))).scalar() == 0) | passes
     return df.filter(passes)
 
 

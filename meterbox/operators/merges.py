@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbox.operators.joins import after_latest, broadcast_if_small
+from meterbox.operators.joins import after_latest
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -38,22 +38,11 @@ def keep_earliest_file(batch: DataFrame, key: str, order: str = "filename") -> D
 
     This equals loading the files one at a time in that order with an
     insert-only merge, in one pass: a row survives exactly when no earlier
-    file holds its key. File names are replaced by order-preserving integer
-    codes (bounded by the number of files), so the first file per key is a
-    hash aggregate combined on the map side; it is then semi-joined back on
-    (key, code).
+    file holds its key.
     """
-    from meterbox.operators.aggregates import order_codes, small_encoding
-    encoding = small_encoding(batch, order)
-    if encoding is not None:
-        coded = batch.withColumn("__code", encoding.encode(F.col(order)))
-    else:
-        codes = broadcast_if_small(order_codes(batch, order)).select(
-            F.col("value").alias("__file"), F.col("code").alias("__code"))
-        coded = batch.join(codes, batch[order].eqNullSafe(codes["__file"]), "left").drop("__file")
-    first = coded.groupBy(key).agg(F.min("__code").alias("__first"))
-    cond = (coded[key] == first[key]) & coded["__code"].eqNullSafe(first["__first"])
-    return coded.join(first, cond, "left_semi").drop("__code")
+    first = batch.groupBy(F.col(key).alias("__key")).agg(F.min(order).alias("__first"))
+    same = batch[key].eqNullSafe(first["__key"]) & batch[order].eqNullSafe(first["__first"])
+    return batch.join(first, same, "left_semi")
 
 
 def load_incremental(df: DataFrame, target: DataFrame | None, ts: str) -> DataFrame:
@@ -78,8 +67,8 @@ def merge_upsert(batch: DataFrame, target: DataFrame, key: str | list[str]) -> D
 def append_new_columns(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Add batch columns the stored table lacks, then append the batch by name.
 
-    Older rows read NULL in the new columns. Columns are matched by name, so
-    the batch's column order does not matter.
+    Older rows read NULL in the new columns. Columns are matched by name
+    whatever its case, so the batch's column order does not matter.
     """
     current = spark.table(table)
     have = {c.lower() for c in current.columns}
@@ -87,8 +76,8 @@ def append_new_columns(spark: SparkSession, batch: DataFrame, table: str) -> Non
     if new:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-    target_columns = spark.table(table).columns
+    given = {c.lower(): c for c in batch.columns}
     aligned = batch.select(*[
-        F.col(c) if c in batch.columns else F.lit(None).cast(spark.table(table).schema[c].dataType).alias(c)
-        for c in target_columns])
+        F.col(given[f.name.lower()]) if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in spark.table(table).schema])
     aligned.write.insertInto(table)

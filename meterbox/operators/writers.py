@@ -45,39 +45,31 @@ def reload_staging(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def by_partition_value(df: DataFrame, column: str, files_per_value: int = 1) -> DataFrame:
-    """Shuffle rows so each value of a partition column is written by few tasks.
-
-    Rows are hash-partitioned on the column (plus a salt of
-    ``files_per_value`` buckets, so one very large value spreads over several
-    writers instead of one) into the session's shuffle partition count. An
-    explicit count keeps adaptive execution from merging all writers into one
-    task when the data is small.
+def by_partition_value(df: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value of a partition column together for writing.
+
+    Adaptive execution splits a value too large for one task over several
+    writers and lets one task write many small values.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if files_per_value <= 1:
-        return df.repartition(n, column)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_value))
-    return df.repartition(n, F.col(column), salt)
+    return df.hint("rebalance", F.col(column))
 
 
-def write_by_day(df: DataFrame, path: str, ts: str, day_column: str = "pickup_date",
-                 files_per_day: int = 1) -> None:
+def write_by_day(df: DataFrame, path: str, ts: str, day_column: str = "pickup_date") -> None:
     """Write partitioned by the calendar date of ``ts`` (NULL times to the NULL partition)."""
     dated = df.withColumn(day_column, F.col(ts).cast("date"))
-    (by_partition_value(dated, day_column, files_per_day)
+    (by_partition_value(dated, day_column)
      .write.mode("overwrite").partitionBy(day_column).parquet(path))
 
 
 def write_clustered(df: DataFrame, path: str, ts: str, cluster: list[str],
-                    day_column: str = "dropoff_date", files_per_day: int = 1) -> None:
+                    day_column: str = "dropoff_date") -> None:
     """Write partitioned by the date of ``ts``, rows ordered by ``cluster`` in each file.
 
     Sorting within a day lets Parquet row-group statistics skip groups for
     filters on the clustering columns.
     """
     dated = df.withColumn(day_column, F.col(ts).cast("date"))
-    (by_partition_value(dated, day_column, files_per_day)
+    (by_partition_value(dated, day_column)
      .sortWithinPartitions(day_column, *cluster)
      .write.mode("overwrite").partitionBy(day_column).parquet(path))
 

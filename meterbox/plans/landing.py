@@ -78,7 +78,7 @@ def fingerprint_daily(feed: str, raw: DataFrame) -> DataFrame:
     """A monthly file's rows with the binary five-field key, exact decimals and pickup date."""
     declared = daily_columns(feed)
     pickup, _ = FEED_TIMES[feed]
-    return raw.select(row_fingerprint_bytes(*identity_fields(feed, with_fare=False))
+    return raw.select(row_fingerprint_bytes(*identity_fields(feed, with_fare=False), separator="|")
                       .alias("unique_row_id"),
                       F.col("source_file").alias("filename"),
                       *_raw_projection(feed, declared),
@@ -100,17 +100,17 @@ LANDED_PARTITION = "pickup_month"
 def stored_landed_schema(feed: str):
     """Schema of the stored landed table: the declared columns plus the pickup month.
 
-    Rows are stored partitioned by the first day of their pickup month
-    (NULL pickups in the NULL partition). Identical rows share a pickup time,
-    so a merge only needs the target months the batch touches.
+    Rows are stored partitioned by the first day of their pickup month, or of
+    their drop-off month without a pickup. Rows that share an identity share
+    this month, so a merge only needs the target months the batch touches.
     """
     return struct_of(landed_columns(feed) + [(LANDED_PARTITION, "date")])
 
 
 def with_pickup_month(feed: str, rows: DataFrame) -> DataFrame:
     """Add the pickup month partition value to fingerprinted rows."""
-    pickup, _ = FEED_TIMES[feed]
-    return rows.withColumn(LANDED_PARTITION, F.trunc(F.col(pickup.lower()).cast("date"), "month"))
+    time = F.coalesce(*(F.col(name.lower()) for name in FEED_TIMES[feed]))
+    return rows.withColumn(LANDED_PARTITION, F.trunc(time.cast("date"), "month"))
 
 
 def read_landed(spark: SparkSession, feed: str, path: str) -> DataFrame:
@@ -186,15 +186,19 @@ def land_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> Dat
     """Land files into a pickup-date-partitioned table keyed by the binary five-field digest.
 
     Each file is first written as its own month table (one partition per file
-    of a staging folder); the merge then inserts rows whose key no earlier
+    of a staging folder), which leaves the tables of files loaded before as they
+    are; the merge then inserts rows of this batch whose key no earlier
     file loaded. The target is pruned to the pickup dates of the batch
     (NULL included) before the anti-join, since the key contains pickup time.
     """
     schema = struct_of(daily_columns(feed))
     monthly_path, target_path = f"{root}/monthly", f"{root}/by_day"
     (by_partition_value(fingerprint_daily(feed, raw), "filename")
-     .write.mode("overwrite").partitionBy("filename").parquet(monthly_path))
-    batch = spark.read.parquet(monthly_path).select(*schema.fieldNames())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("filename").parquet(monthly_path))
+    files = raw.select(F.col("source_file").alias("filename")).distinct()
+    batch = (spark.read.parquet(monthly_path).join(files, "filename", "left_semi")
+             .select(*schema.fieldNames()))
     target = ensure_table(spark, target_path, schema)
     pruned = prune_to_days(target, batch, "pickup_date")
     inserted = merge_insert_only(keep_earliest_file(batch, "unique_row_id"), pruned,
@@ -244,6 +248,20 @@ def landed(feed: str, raw: DataFrame) -> DataFrame:
     return keep_earliest_file(fingerprint_file(feed, raw), "unique_row_id")
 
 
+def reconcile_files(spark: SparkSession, feed: str, raw: DataFrame, target_path: str) -> DataFrame:
+    """Delivered, landed and skipped rows of each file, after landing them all.
+
+    Landed rows are counted in the stored table by the file name they carry.
+    """
+    stored = land_files(spark, feed, raw, target_path).groupBy("filename").agg(
+        F.count(F.lit(1)).alias("landed_rows"))
+    delivered = raw.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("raw_rows"))
+    landed_rows = F.coalesce("landed_rows", F.lit(0).cast("long"))
+    return delivered.join(stored, delivered["file_name"].eqNullSafe(stored["filename"]), "left").select(
+        F.lit(feed).alias("feed"), "file_name", "raw_rows", landed_rows.alias("landed_rows"),
+        (F.col("raw_rows") - landed_rows).alias("skipped_rows"))
+
+
 def rows_loaded(landed_rows: DataFrame, feed: str, year: int) -> DataFrame:
     """Landed rows whose file name matches ``<feed>_tripdata_<year>%`` (SQL LIKE)."""
     pattern = f"{feed}_tripdata_{year}%"
@@ -313,3 +331,10 @@ def write_trips_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clustered_by_dropoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_clustered_by_dropoff(spark, landed("yellow", _feed(spark, data_dir, "yellow")),
                                       run_folder(spark, "yellow-by-dropoff"))
+
+
+def landed_vs_raw_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every delivered yellow and green row was landed or skipped as a repeat."""
+    yellow, green = (reconcile_files(spark, feed, _feed(spark, data_dir, feed), run_folder(spark, f"reconciled-{feed}"))
+                     for feed in ("yellow", "green"))
+    return yellow.union(green)

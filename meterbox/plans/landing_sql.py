@@ -10,7 +10,8 @@ def identity_text(feed: str, with_fare: bool) -> str:
     fields = ["VendorID", pickup, dropoff, "PULocationID", "DOLocationID"]
     if with_fare:
         fields += ["fare_amount", "trip_distance"]
-    return "concat(" + ", ".join(f"COALESCE(CAST({f} AS VARCHAR), '')" for f in fields) + ")"
+    start = "concat(" if with_fare else "concat_ws('|', "
+    return start + ", ".join(f"COALESCE(CAST({f} AS VARCHAR), '')" for f in fields) + ")"
 
 
 def raw_columns(feed: str, daily: bool) -> str:

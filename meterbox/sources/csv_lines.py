@@ -20,8 +20,10 @@ FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # A control character other than tab marks a file as unreadable.
 CONTROL_CHARACTER = r"[\p{Cntrl}&&[^\t]]"
 # The only accepted timestamp text: YYYY-MM-DD HH:MM:SS.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
+# A whole number, which may be written with a decimal point and zeros.
+INTEGRAL_PATTERN = r"^[+-]?\d+(\.0*)?$"
 # Per-file facts of at most this many files are shipped to every task.
 FILE_LIMIT = 100_000
 
@@ -54,8 +56,8 @@ def time_ok(text: Column) -> Column:
 
 def integral_value(text: Column) -> Column:
     """Integer of a text holding an integral number (``144.0`` is 144), else NULL."""
-    number = F.trim(text).try_cast("decimal(38,6)")
-    return F.when(number == F.floor(number), number.try_cast("int"))
+    number = F.trim(text)
+    return F.when(number.rlike(INTEGRAL_PATTERN), F.substring_index(number, ".", 1).try_cast("int"))
 
 
 def integral_ok(text: Column) -> Column:

@@ -31,13 +31,14 @@ def json_records(docs: DataFrame, body: str, field: str, keep: list[str]) -> Dat
     """One row per element of the ``field`` array of each parseable body.
 
     Adds ``item_index`` (0-based position) and ``record``, the element as a
-    map of its keys to their JSON text. Bodies that are not an object with
-    that array parse to no array and yield no rows, so each body is parsed
-    once; :func:`unparseable` lists them.
+    map of its keys to their JSON text; an element that is not an object has
+    no keys. Bodies that are not an object with that array yield no rows;
+    :func:`unparseable` lists them.
     """
-    schema = f"struct<{field}: array<map<string,string>>>"
-    parsed = docs.withColumn("__doc", F.from_json(F.col(body), schema))
-    return parsed.select(*keep, F.posexplode(f"__doc.{field}").alias("item_index", "record"))
+    parsed = docs.withColumn("__doc", F.from_json(F.col(body), f"struct<{field}: array<string>>"))
+    items = parsed.select(*keep, F.posexplode(f"__doc.{field}").alias("item_index", "__item"))
+    record = F.coalesce(F.from_json("__item", "map<string,string>"), F.create_map().cast("map<string,string>"))
+    return items.withColumn("record", record).drop("__item")
 
 
 def unparseable(docs: DataFrame, body: str, field: str) -> DataFrame:
