@@ -28,7 +28,6 @@ MAX_RULES = 12
 MAX_CONDITIONS = 4
 MIN_PRECISION = 0.97
 MIN_COVERED = 3
-CUTS = 24
 FEATURES = ("n_words", "word_length", "symbols_per_word", "marks_per_word", "capitals_per_char",
             "digits_per_char", "dup_line_share", "repeat_share")
 
@@ -119,17 +118,34 @@ def covers(rule: Rule, rows: np.ndarray) -> np.ndarray:
     return held
 
 
-def grow(rows: np.ndarray, poor: np.ndarray, conditions: list[Condition]) -> Rule:
+def best_condition(rows: np.ndarray, poor: np.ndarray) -> Condition | None:
+    """The threshold with the highest information gain, over all values of all features."""
+    best, chosen = 0.0, None
+    for feature, values in enumerate(rows.T):
+        order = np.argsort(values, kind="stable")
+        ordered = values[order]
+        cuts = np.flatnonzero(ordered[1:] > ordered[:-1])
+        hits, size = np.cumsum(poor[order])[cuts], cuts + 1
+        for above in (False, True):
+            if above:
+                hits, size = poor.sum() - hits, len(rows) - size
+            gain = hits * (np.log2(np.maximum(hits, 0.5) / size) - np.log2(poor.mean()))
+            if len(cuts) and gain.max() > best:
+                at = cuts[gain.argmax()]
+                best, chosen = gain.max(), Condition(feature, above, float(ordered[at:at + 2].mean()))
+    return chosen
+
+
+def grow(rows: np.ndarray, poor: np.ndarray) -> Rule:
     """Add the condition with the highest information gain until only poor rows are covered."""
-    rule, here = [], np.ones(len(rows), bool)
-    tests = np.array([c.holds(rows) for c in conditions]).reshape(len(conditions), len(rows))
-    while len(rule) < MAX_CONDITIONS and poor[here].any() and not poor[here].all():
-        hits, size = (tests & here & poor).sum(axis=1), (tests & here).sum(axis=1)
-        gain = hits * (np.log2(np.maximum(hits, 0.5) / np.maximum(size, 1)) - np.log2(poor[here].mean()))
-        if gain.max() <= 0:
+    rule: Rule = []
+    while len(rule) < MAX_CONDITIONS and poor.any() and not poor.all():
+        condition = best_condition(rows, poor)
+        if condition is None:
             break
-        rule.append(conditions[gain.argmax()])
-        here &= tests[gain.argmax()]
+        rule.append(condition)
+        held = condition.holds(rows)
+        rows, poor = rows[held], poor[held]
     return rule
 
 
@@ -151,10 +167,7 @@ def learn_rules(rows: np.ndarray, poor: np.ndarray) -> list[Rule]:
     left = np.ones(len(rows), bool)
     while len(rules) < MAX_RULES and (left & poor).any():
         growing, testing = left & ~aside, left & aside
-        conditions = [Condition(f, above, float(cut)) for f in range(rows.shape[1])
-                      for cut in np.unique(np.quantile(rows[growing, f], np.linspace(0, 1, CUTS)))
-                      for above in (True, False)] if growing.any() else []
-        rule = prune(grow(rows[growing], poor[growing], conditions), rows[testing], poor[testing])
+        rule = prune(grow(rows[growing], poor[growing]), rows[testing], poor[testing])
         held = covers(rule, rows) & left
         if not rule or held.sum() < MIN_COVERED or poor[held].mean() < MIN_PRECISION:
             break
