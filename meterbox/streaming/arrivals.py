@@ -45,36 +45,28 @@ def _new_files_only(spark: SparkSession, batch: DataFrame, log_path: str) -> Dat
     """Rows of files whose name no earlier batch loaded, from each name's first delivery.
 
     A micro-batch may hold several deliveries of one file name; only the
-    earliest delivery (by file time, then folder) counts, so a re-delivery
+    earliest delivery (the first folder by name) counts, so a re-delivery
     adds nothing even when both copies arrive in the same batch.
     """
     seen = _loaded_files(spark, log_path).select(F.col("file_name").alias("source_file"))
     fresh = batch.join(seen, "source_file", "left_anti")
-    # One row per (file name, delivery) before picking the first delivery, so
-    # the pick runs over deliveries, not over trip rows.
-    deliveries = fresh.select("source_file", "__delivered_at", "__delivery").distinct()
-    first = (deliveries.groupBy("source_file")
-             .agg(F.min(F.struct("__delivered_at", "__delivery")).alias("__first"))
-             .select("source_file", F.col("__first.__delivered_at").alias("__at"),
-                     F.col("__first.__delivery").alias("__from")))
-    keep = fresh.join(first,
-                      (fresh["source_file"] == first["source_file"])
-                      & (fresh["__delivered_at"] == first["__at"])
-                      & (fresh["__delivery"] == first["__from"]), "left_semi")
-    return keep.drop("__delivered_at", "__delivery")
+    first = fresh.groupBy("source_file").agg(F.min("__delivery").alias("__delivery"))
+    return fresh.join(first, ["source_file", "__delivery"], "left_semi").drop("__delivery")
 
 
 def _delivered_stream(spark: SparkSession, feed: str, source: str,
                       max_files_per_trigger: int | None) -> DataFrame:
-    """A file stream of one feed, each row tagged with its delivery folder and time."""
+    """A file stream of one feed, each row tagged with its delivery folder.
+
+    Each delivery is a folder of its own; folder names sort in order of arrival.
+    """
     reader = spark.readStream.schema(raw_schema(feed)).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(source)
     return stream.select(
         "*",
-        F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1).alias("__delivery"),
-        F.col("_metadata.file_modification_time").alias("__delivered_at"))
+        F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1).alias("__delivery"))
 
 
 def _log_files(spark: SparkSession, rows: DataFrame, log_path: str, batch_id: int) -> None:
@@ -101,7 +93,7 @@ def _earliest_by_arrival(batch: DataFrame, arrival: DataFrame | None) -> DataFra
     if arrival is None:
         ranked = batch.withColumn("__rank", F.lit(None).cast("bigint"))
     else:
-        ranked = batch.join(F.broadcast(arrival.select(
+        ranked = batch.join(broadcast_if_small(arrival.select(
             F.col("file_name").alias("filename"), F.col("arrival_rank").alias("__rank"))),
             "filename", "left")
     ranked = ranked.withColumn("__order", F.coalesce(
@@ -143,7 +135,7 @@ def ingest_arrivals(spark: SparkSession, feed: str, source: str, target_path: st
     order = None if arrival is None else arrival.cache()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_files_only(spark, batch, log_path)
+        fresh = checkpointed(_new_files_only(spark, batch, log_path))
         rows = landing.with_pickup_month(feed, landing.fingerprint_file(feed, fresh))
         target = spark.read.schema(stored).parquet(target_path)
         pruned = landing.prune_to_days(target, rows, landing.LANDED_PARTITION)
@@ -159,6 +151,18 @@ def ingest_arrivals(spark: SparkSession, feed: str, source: str, target_path: st
     return landing.read_landed(spark, feed, target_path)
 
 
+def of_months(stored: DataFrame, months: DataFrame) -> DataFrame:
+    """Stored trips of the given pickup months, reading only those partitions.
+
+    Equality prunes partitions at run time and a null-safe comparison does not, so
+    trips without a pickup month are picked by a filter of their own.
+    """
+    without_month = F.col("pickup_month").isNull()
+    any_without = months.filter(without_month).agg(F.count(F.lit(1))).scalar() > 0
+    return stored.join(months, "pickup_month", "left_semi").unionByName(
+        stored.filter(without_month & any_without))
+
+
 def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: str,
                           checkpoint: str, payments: DataFrame, zones: DataFrame,
                           max_files_per_trigger: int | None = None) -> DataFrame:
@@ -172,20 +176,17 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
     """
     state_path, mart_path = f"{root}/clean_trips", f"{root}/monthly_zone_revenue"
     log_path = f"{root}/loaded_files"
-    payments = F.broadcast(payments)
 
     def merge(feed: str):
         def run(batch: DataFrame, batch_id: int) -> None:
             fresh = checkpointed(_new_files_only(spark, batch, log_path))
             trips = (as_yellow_trips(stage_yellow(fresh)) if feed == "yellow"
                      else as_green_trips(stage_green(fresh)))
-            incoming = clean_trips(trips, payments, encode_strings=False).withColumn(
-                "pickup_month", F.trunc(F.col("pickup_datetime").cast("date"), "month"))
-            months = incoming.select(F.col("pickup_month").alias("__month")).distinct()
+            month = F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month")
+            incoming = clean_trips(trips, payments, encode_strings=False).select("*", month)
+            months = trips.select(month).distinct()
             if table_exists(spark, state_path):
-                stored = spark.read.parquet(state_path)
-                stored = stored.join(months, stored["pickup_month"].eqNullSafe(months["__month"]),
-                                     "left_semi")
+                stored = of_months(spark.read.parquet(state_path), months)
             else:
                 stored = None
             merged = incoming if stored is None else incoming.unionByName(stored)

@@ -24,9 +24,6 @@ def _rows(spark, file_name, trips):
 def _deliver(df, folder, seq):
     path = os.path.join(folder, f"{seq:03d}")
     df.coalesce(1).write.parquet(path)
-    for name in os.listdir(path):
-        stamp = 1_600_000_000 + seq * 10
-        os.utime(os.path.join(path, name), (stamp, stamp))
 
 
 def test_restart_redelivery_and_order(spark, scratch_dir):
@@ -45,3 +42,13 @@ def test_restart_redelivery_and_order(spark, scratch_dir):
     assert final.count() == 4
     batch = landing.landed("green", a.unionByName(b))
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_only_touched_months_are_read(spark, scratch_dir):
+    trips = spark.sql("""SELECT id, IF(id < 3, make_date(2020, CAST(id + 1 AS INT), 1), NULL) AS pickup_month
+                         FROM range(4)""")
+    trips.write.partitionBy("pickup_month").parquet(scratch_dir + "/state")
+    stored = spark.read.parquet(scratch_dir + "/state")
+    for picked, want in (("id = 1", {1}), ("id >= 2", {2, 3}), ("id = 3", {3})):
+        months = trips.filter(picked).select("pickup_month").distinct()
+        assert {r.id for r in arrivals.of_months(stored, months).collect()} == want
