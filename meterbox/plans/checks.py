@@ -157,22 +157,25 @@ def quality_report(models: Models) -> DataFrame:
         "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+def store_models(spark: SparkSession, data_dir: str, root: str) -> Models:
+    """All models, with the fact, dimensions and mart stored once under ``root``."""
+    models = build_models(spark, data_dir, root)
+    stored = dict(models.frames)
+    for name in ("dim_zones", "dim_vendors", "monthly_zone_revenue"):
+        models[name].write.mode("overwrite").parquet(f"{root}/{name}")
+        stored[name] = spark.read.parquet(f"{root}/{name}")
+    return Models(stored)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Full refresh: staged views, dimension tables, the fact under its contract,
     the mart, and the 36 tests; returns the stored mart.
 
     The quality report is stored beside the tables at ``<root>/quality_report``.
     """
-    models = build_models(spark, data_dir, root)
+    stored = store_models(spark, data_dir, root)
     for view in ("stg_green", "stg_yellow", "stg_for_hire"):
-        models[view].createOrReplaceTempView(view)
-    models["dim_zones"].write.mode("overwrite").parquet(f"{root}/dim_zones")
-    models["dim_vendors"].write.mode("overwrite").parquet(f"{root}/dim_vendors")
-    models["monthly_zone_revenue"].write.mode("overwrite").parquet(f"{root}/monthly_zone_revenue")
-    stored = Models({**models.frames,
-                     "dim_zones": spark.read.parquet(f"{root}/dim_zones"),
-                     "dim_vendors": spark.read.parquet(f"{root}/dim_vendors"),
-                     "monthly_zone_revenue": spark.read.parquet(f"{root}/monthly_zone_revenue")})
+        stored[view].createOrReplaceTempView(view)
     quality_report(stored).write.mode("overwrite").parquet(f"{root}/quality_report")
     return stored["monthly_zone_revenue"]
 
@@ -214,7 +217,7 @@ def check_fact_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_report(build_models(spark, data_dir, run_folder(spark, "quality")))
+    return quality_report(store_models(spark, data_dir, run_folder(spark, "quality")))
 
 
 def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,11 +224,11 @@ def active_vendors_by_dropoff_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_revenue_zone_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_revenue_zone(build_mart(spark, data_dir), "Green", 2020)
+    return top_revenue_zone(build_mart(spark, data_dir, ("2020-01-01", "2021-01-01")), "Green", 2020)
 
 
 def monthly_trip_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_trip_total(build_mart(spark, data_dir), "Green", 2019, 10)
+    return monthly_trip_total(build_mart(spark, data_dir, ("2019-10-01", "2019-11-01")), "Green", 2019, 10)
 
 
 def daily_pickup_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:

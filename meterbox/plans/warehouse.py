@@ -200,9 +200,9 @@ def build_clean(spark: SparkSession, data_dir: str, period: tuple | None = None)
     return clean_trips(all_trips(green, yellow), read_table(spark, data_dir, "payment_types"))
 
 
-def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly zone revenue mart over the raw tables."""
-    return monthly_zone_revenue(build_fact(spark, data_dir, encode_strings=False))
+def build_mart(spark: SparkSession, data_dir: str, period: tuple | None = None) -> DataFrame:
+    """The monthly zone revenue mart over the raw tables, or its months in ``period``."""
+    return monthly_zone_revenue(build_fact(spark, data_dir, period, encode_strings=False))
 
 
 # ---------------------------------------------------------------------------
@@ -242,8 +242,12 @@ def trip_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor dimension over the fact of all trips."""
-    return vendor_dimension(build_fact(spark, data_dir, encode_strings=False))
+    """The vendor dimension of all trips.
+
+    Collapsing repeated trips loses no vendor, so the staged feeds have the same ones.
+    """
+    green, yellow = staged_feeds(spark, data_dir)
+    return vendor_dimension(green.select("vendor_id").unionByName(yellow.select("vendor_id")))
 
 
 def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
