@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterbox.operators.joins import broadcast_if_small
 from meterbox.schemas import FOR_HIRE_COLUMNS, FOR_HIRE_NUMBER_COLUMNS, FOR_HIRE_TIME_COLUMNS
-from meterbox.session import run_folder
+from meterbox.session import checkpointed, run_folder
 from meterbox.sources import csv_lines as C
 from meterbox.sources.tables import read_table
 
@@ -80,9 +80,12 @@ def staged_by_year(staged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
-def load_report(lines: DataFrame) -> DataFrame:
-    """Per file: loaded or failed, good lines loaded and bad lines left out."""
-    classified = classify_lines(lines)
+def load_report(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Per file: loaded or failed, good lines loaded and bad lines left out.
+
+    ``classified`` may pass on the lines already classified by :func:`classify_lines`.
+    """
+    classified = classify_lines(lines) if classified is None else classified
     per_file = classified.groupBy("file_name").agg(
         F.max(F.col("unreadable").cast("int")).alias("unreadable"),
         F.count_if(F.col("reason").isNull()).alias("good"),
@@ -103,12 +106,19 @@ def load_files(lines: DataFrame, target: str) -> DataFrame:
     """Append the good rows of every readable file to the raw table at ``target``.
 
     All files land in one write job partitioned by file name, so each file
-    lands whole or not at all; returns the per-file load report.
+    lands whole or not at all. Bad lines are appended with their reasons to the
+    table ``<target>__quarantine``. Returns the per-file load report.
     """
     from meterbox.operators.writers import by_partition_value
-    (by_partition_value(good_rows(lines).drop("line_no"), "file_name")
+    classified = checkpointed(classify_lines(lines).select(
+        "file_name", "line_no", "reason", "unreadable", *COLUMNS,
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")))
+    good = typed(classified.filter(F.col("reason").isNull())).select("file_name", *COLUMNS)
+    (by_partition_value(good, "file_name")
      .write.mode("append").partitionBy("file_name").parquet(target))
-    return load_report(lines)
+    (classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+     .write.mode("append").parquet(f"{target}__quarantine"))
+    return load_report(lines, classified)
 
 
 def read_typed(lines: DataFrame) -> DataFrame:
@@ -188,8 +198,8 @@ def detect_types(lines: DataFrame) -> DataFrame:
     present = value.isNotNull() & (value != "")
     stats = cells.groupBy("file_name", "pos").agg(
         F.count_if(present).alias("present"),
-        F.count_if(present & ~value.rlike(r"^[+-]?\d+$")).alias("not_bigint"),
-        F.count_if(present & value.try_cast("double").isNull()).alias("not_double"),
+        F.count_if(present & C.bigint_value(value).isNull()).alias("not_bigint"),
+        F.count_if(present & C.double_value(value).isNull()).alias("not_double"),
         F.count_if(present & C.parse_time(value).isNull()).alias("not_time"))
     columns = (facts.filter(~F.col("unreadable") & F.col("header").isNotNull())
                .select("file_name", F.posexplode("header").alias("pos", "column_name")))
@@ -229,8 +239,8 @@ def merged_types(detected: DataFrame) -> dict[str, str]:
 def merge_schemas(lines: DataFrame) -> DataFrame:
     """All readable files in one table aligned by column name, with widened types.
 
-    Columns a file lacks are NULL; a value that does not parse as the merged
-    type is NULL.
+    Columns a file lacks are NULL. The types are detected with the casts used here,
+    so every value of a file parses as the merged type.
     """
     types = merged_types(detect_types(lines))
     names = sorted(types, key=lambda n: (COLUMNS.index(n) if n in COLUMNS else len(COLUMNS), n))
@@ -242,9 +252,9 @@ def merge_schemas(lines: DataFrame) -> DataFrame:
         if dtype == "timestamp":
             return C.parse_time(text).alias(name)
         if dtype == "bigint":
-            return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint")).alias(name)
+            return C.bigint_value(text).alias(name)
         if dtype == "double":
-            return text.try_cast("double").alias(name)
+            return C.double_value(text).alias(name)
         return text.alias(name)
     return parsed.select("file_name", *[cast(n) for n in names])
 
@@ -306,18 +316,21 @@ def read_typed_fhv_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_strict_fhv_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = read_strict(_lines(spark, data_dir))
+    """Rows of the files that load whole; the failed files are stored beside them."""
+    rows, failures = read_strict(_lines(spark, data_dir))
+    failures.write.parquet(run_folder(spark, "fhv-strict-failures"))
     return rows
 
 
 def read_tolerant_fhv_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the for-hire lines as an external table over their files, then read it."""
+    """Read the for-hire lines in place as an external table and store the rejected ones."""
     import uuid
 
     from meterbox.session import table_path
     from meterbox.sources.tables import external_parquet
     name = f"fhv_csv_external_{uuid.uuid4().hex[:10]}"
-    rows, _ = read_tolerant(external_parquet(spark, name, table_path(data_dir, "fhv_csv_lines")))
+    rows, rejected = read_tolerant(external_parquet(spark, name, table_path(data_dir, "fhv_csv_lines")))
+    rejected.write.parquet(run_folder(spark, "fhv-rejected-lines"))
     return rows
 
 

@@ -58,7 +58,10 @@ def quarantine_bodies(docs: DataFrame) -> DataFrame:
 
 
 def brand_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return brand_prices(read_table(spark, data_dir, "product_docs"))
+    """Mean price per brand; bodies that do not parse are stored as a quarantine table."""
+    docs = read_table(spark, data_dir, "product_docs")
+    quarantine_bodies(docs).write.parquet(run_folder(spark, "product-quarantine"))
+    return brand_prices(docs)
 
 
 def product_fields_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

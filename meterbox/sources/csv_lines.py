@@ -22,6 +22,7 @@ CONTROL_CHARACTER = r"[\p{Cntrl}&&[^\t]]"
 # The only accepted timestamp text: YYYY-MM-DD HH:MM:SS.
 TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
+DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # A whole number, which may be written with a decimal point and zeros.
 INTEGRAL_PATTERN = r"^[+-]?\d+(\.0*)?$"
 # Per-file facts of at most this many files are shipped to every task.
@@ -70,6 +71,16 @@ def integer_value(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
+def bigint_value(text: Column) -> Column:
+    """64-bit integer of a text of digits that fits one, else NULL."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+
+
+def double_value(text: Column) -> Column:
+    """Double of a decimal number, which may have an exponent, else NULL."""
+    return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
+
+
 def integer_ok(text: Column) -> Column:
     """Empty, or a strictly integer text."""
     return text.isNull() | (text == "") | integer_value(text).isNotNull()
