@@ -224,9 +224,9 @@ def find_personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
     ruled = F.filter("found", lambda s: s.kind.isin(*RULED))
+    number = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
     return found.select(
         "doc_id",
-        *(F.size(F.filter("found", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-          for kind in RULED),
+        *(number(kind).alias(f"n_{kind}") for kind in RULED),
         F.sha2(listed(ruled).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))

@@ -75,6 +75,18 @@ def test_masking(make_docs):
                       4: "Nothing here, 12 345."}
 
 
+def test_span_digests(spark, make_docs, scratch_dir):
+    # Addresses and numbers are invented for the test.
+    texts = {1: "é a@b.org 10.0.0.1, c@d.org; +1 555 010 9999", 2: None, 3: "", 4: 'token = "9f86d081884c7d659a2feaa0c55ad015"'}
+    make_docs([(i, text, None, None) for i, text in texts.items()]).write.parquet(f"{scratch_dir}/documents.parquet")
+    for row in personal_data.find_personal_data_job(spark, scratch_dir).collect():
+        ruled = slow_ruled(texts[row.doc_id] or "")
+        listed = ",".join(f"{personal_data.RULED[kind]}:{start}:{end}" for start, kind, end in ruled)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(k == kind for _, k, _ in ruled) for kind in range(4)]
+        assert row.spans == ("secret:9:41" if row.doc_id == 4 else listed)
+
+
 def test_learned_spans_on_held_out_examples():
     model = personal_data.train_span_model()
     taken, right, personal_spans = collections.Counter(), collections.Counter(), collections.Counter()
