@@ -93,7 +93,8 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Profi
                 codes, counts = ngram_counts(" ".join(texts))
                 yield pd.DataFrame({"lang": language, "code": codes, "n": counts})
 
-    counted = (usable.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi")
+    # At most `sample` ids of each language are sent, and no text is shuffled.
+    counted = (usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
                .select("lang", "text").mapInPandas(count, "lang string, code long, n long")
                .where(F.col("code") != SPACE).groupBy("lang", "code").agg(F.sum("n").alias("n")))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
