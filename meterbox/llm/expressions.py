@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,12 @@ def bind(value: Column, function: Callable[[Column], Column]) -> Column:
     Without it, a value used inside a lambda is computed again for each element.
     """
     return F.transform(F.array(value), function)[0]
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one `row` struct, with its `row_id` and the `row_key` of its text.
+
+    Inside a struct, no column of the documents can clash with those that a join adds.
+    """
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"),
+                       F.xxhash64("text").alias("row_key"))

@@ -122,9 +122,9 @@ def identify(text: Column | str, profiles: Profiles) -> Column:
 
 def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE) -> DataFrame:
     """Documents whose language could be told, with all their columns as they were."""
-    found = docs.select(*docs.columns, identify("text", profiles).alias("identified_"))
-    known = (F.col("identified_.lang") != UNDETERMINED) & (F.col("identified_.score") >= min_score)
-    return found.where(known).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), identify("text", profiles).alias("found"))
+    known = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score)
+    return found.where(known).select("row.*")
 
 
 def training_rows(docs: DataFrame) -> tuple[DataFrame, Column]:

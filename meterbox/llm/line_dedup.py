@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.llm.clusters import join_hot
-from meterbox.llm.expressions import bind
+from meterbox.llm.expressions import bind, whole_rows
 from meterbox.session import checkpointed, table_path
 
 MIN_SITES = 10
@@ -75,20 +75,19 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES,
     cut = F.when(F.col("at_home"), F.array_remove("positions", F.col("first"))).otherwise(
         F.col("positions"))
     cuts = (by_line.select("id", "text_key", cut.alias("cut")).where(F.size("cut") > 0)
-            .groupBy("id", "text_key").agg(F.flatten(F.collect_list("cut")).alias("cut_"))
-            .select(F.col("id").alias("cut_id_"), F.col("text_key").alias("cut_key_"), "cut_"))
-    same = docs["doc_id"].eqNullSafe(cuts["cut_id_"]) & (F.xxhash64(docs["text"]) == cuts["cut_key_"])
-    return docs.join(cuts, same, "left").select(*(
-        without_lines("text", "cut_").alias("text") if name == "text" else docs[name]
-        for name in docs.columns))
+            .groupBy("id", "text_key").agg(F.flatten(F.collect_list("cut")).alias("cut"))
+            .select(F.col("id").alias("cut_id"), F.col("text_key").alias("cut_key"), "cut"))
+    same = F.col("row_id").eqNullSafe(F.col("cut_id")) & (F.col("row_key") == F.col("cut_key"))
+    rest = F.col("row").withField("text", without_lines(F.col("row.text"), F.col("cut")))
+    return whole_rows(docs).join(cuts, same, "left").select(rest.alias("row")).select("row.*")
 
 
-def without_lines(text: str, cut: str) -> Column:
+def without_lines(text: Column, cut: Column) -> Column:
     """The text without the lines at the positions in `cut`; as it is where that is null."""
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
         return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
-    return F.when(F.col(cut).isNull(), F.col(text)).otherwise(bind(F.split(text, "\n"), rest))
+    return F.when(cut.isNull(), text).otherwise(bind(F.split(text, "\n"), rest))
 
 
 def remove_shared_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

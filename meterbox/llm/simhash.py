@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from meterbox.llm.clusters import (
     Labels, connected_components, name_components, side_by_side, split_groups, whole_groups,
 )
+from meterbox.llm.expressions import whole_rows
 from meterbox.session import checkpointed, table_path
 
 SHINGLE_WORDS = 3
@@ -161,11 +162,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
              .agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
              .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
              .distinct())
-    keyed = docs.withColumn("text_key_", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(first["kept_id"]) & (keyed["text_key_"] == first["kept_key"])
+    same = F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_key") == F.col("kept_key"))
     once = Window.partitionBy("kept_id", "kept_key").orderBy("kept_id")
-    return (keyed.join(first, same).withColumn("copy_", F.row_number().over(once))
-            .where("copy_ = 1").select(*docs.columns))
+    return (whole_rows(docs).join(first, same).withColumn("copy", F.row_number().over(once))
+            .where("copy = 1").select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

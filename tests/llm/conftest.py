@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, id string, node int"
+DOCUMENT = ("doc_id long, text string, lang string, source string, n_chars long, id string, node int, "
+            "row string, cut string, kept_id string, copy int, found string, `a.b` string")
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def make_docs(spark):
     """Documents from (doc_id, text, lang, source), with extra columns whose names operators use."""
     def make(rows):
         return spark.createDataFrame(
-            [(i, text, lang, source, None, "extra", 5) for i, text, lang, source in rows], DOCUMENT)
+            [(i, text, lang, source, None, "extra", 5, "r", "c", "k", 6, None, "ab") for i, text, lang, source in rows], DOCUMENT)
     return make
 
 
