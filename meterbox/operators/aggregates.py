@@ -8,11 +8,6 @@ from pyspark.sql import types as T
 
 from meterbox.session import checkpointed
 
-# Dictionaries up to this many values are held as literal arrays in the plan;
-# larger ones are joined as data.
-LITERAL_DICTIONARY_LIMIT = 1024
-
-
 def order_codes(df: DataFrame, column: str) -> DataFrame:
     """An order-preserving integer code for every distinct non-NULL value of ``column``.
 
@@ -26,44 +21,6 @@ def order_codes(df: DataFrame, column: str) -> DataFrame:
         "value", F.monotonically_increasing_id().alias("code")))
 
 
-class OrderEncoding:
-    """Order-preserving integer codes for a small, known set of strings.
-
-    Codes are 1-based positions in the sorted values (code point order, which
-    is Spark's binary string order), so MIN over codes equals MIN over the
-    strings, and both directions are plain Column expressions.
-    """
-
-    def __init__(self, values: list[str]):
-        self.values = sorted(set(values))
-        self._array = F.array(*[F.lit(v) for v in self.values]) if self.values else None
-
-    def encode(self, c: Column) -> Column:
-        if self._array is None:
-            return F.lit(None).cast("int")
-        pos = F.array_position(self._array, c).cast("int")
-        return F.when(pos > 0, pos)
-
-    def decode(self, c: Column) -> Column:
-        if self._array is None:
-            return F.lit(None).cast("string")
-        return F.when(c > 0, F.element_at(self._array, c))
-
-
-def small_encoding(values: DataFrame, column: str,
-                   limit: int = LITERAL_DICTIONARY_LIMIT) -> OrderEncoding | None:
-    """An :class:`OrderEncoding` of the distinct values of ``column`` if there are at most ``limit``.
-
-    A bounded probe (``limit + 1`` distinct values) proves the size before
-    anything is collected; larger sets return None.
-    """
-    rows = (values.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).distinct()
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
-    return OrderEncoding([r["v"] for r in rows])
-
-
 def collapse_duplicates(df: DataFrame, keys: list[str], columns: list[str],
                         encode_strings: bool = True,
                         dictionaries: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -77,31 +34,24 @@ def collapse_duplicates(df: DataFrame, keys: list[str], columns: list[str],
     string columns are replaced by order-preserving integer codes, so the
     whole aggregate stays hash-based, and decoded afterwards. The codes come
     from the distinct values (or the candidate values given in
-    ``dictionaries``): a small set becomes literal expressions in the plan,
-    a large one a dictionary joined as data. Callers that never read the
-    string results pass ``encode_strings=False``; Catalyst then prunes those
-    minimums entirely.
+    ``dictionaries``), stored once and joined both ways. Callers that never
+    read the string results pass ``encode_strings=False``; Catalyst then prunes
+    those minimums entirely.
     """
     from meterbox.operators.joins import broadcast_if_small
     strings = ([c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
                if encode_strings else [])
     given = dictionaries or {}
-    literal: dict[str, OrderEncoding] = {}
     joined: dict[str, DataFrame] = {}
     for c in strings:
         source, name = (df, c) if c not in given else (given[c], given[c].columns[0])
-        encoding = small_encoding(source, name)
-        if encoding is not None:
-            literal[c] = encoding
-        else:
-            joined[c] = broadcast_if_small(order_codes(source, name))
-    encoded = df.withColumns({c: e.encode(F.col(c)) for c, e in literal.items()})
+        joined[c] = broadcast_if_small(order_codes(source, name))
+    encoded = df
     for c, codes in joined.items():
         lookup = codes.select(F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__c_{c}"))
         encoded = (encoded.join(lookup, encoded[c] == lookup[f"__v_{c}"], "left")
                    .drop(c, f"__v_{c}").withColumnRenamed(f"__c_{c}", c))
     grouped = encoded.groupBy(*keys).agg(*[F.min(c).alias(c) for c in columns])
-    grouped = grouped.withColumns({c: e.decode(F.col(c)) for c, e in literal.items()})
     for c, codes in joined.items():
         lookup = codes.select(F.col("code").alias(f"__c_{c}"), F.col("value").alias(f"__v_{c}"))
         grouped = (grouped.join(lookup, grouped[c] == lookup[f"__c_{c}"], "left")

@@ -71,11 +71,6 @@ def semi_join(fact: DataFrame, keys: DataFrame, on) -> DataFrame:
     return fact.join(keys, on, "left_semi")
 
 
-def anti_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with no match in ``right``."""
-    return left.join(right, on, "left_anti")
-
-
 def after_latest(df: DataFrame, other: DataFrame, ts: str, other_ts: str | None = None,
                  everything_if_empty: bool = True) -> DataFrame:
     """Rows strictly later than the latest ``ts`` of ``other``.

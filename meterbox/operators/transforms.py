@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, columns: dict[str, str] | Iterable[str]) -> DataFrame:
-    """Select columns, renaming where a mapping ``{source: target}`` is given."""
-    if isinstance(columns, dict):
-        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
-    return df.select(*columns)
-
-
 def conform(df: DataFrame, spec: list[tuple[str | Column, str, str]]) -> DataFrame:
     """Cast and rename to canonical columns in one select, dropping the rest.
 
@@ -32,11 +23,6 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def with_constants(df: DataFrame, values: dict[str, tuple[object, str]]) -> DataFrame:
-    """Add typed constant columns: ``{name: (value, DDL type)}``."""
-    return df.withColumns({name: F.lit(v).cast(t) for name, (v, t) in values.items()})
-
-
 def drop_null_keys(df: DataFrame, column: str) -> DataFrame:
     """Remove rows whose key column is NULL."""
     return df.filter(F.col(column).isNotNull())

@@ -30,21 +30,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Rebuild a table from a query result."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table."""
-    df.write.mode("append").parquet(path)
-
-
-def reload_staging(df: DataFrame, path: str) -> None:
-    """Empty a staging table and refill it with one batch."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def by_partition_value(df: DataFrame, column: str) -> DataFrame:
     """Bring the rows of each value of a partition column together for writing.
 
@@ -74,11 +59,6 @@ def write_clustered(df: DataFrame, path: str, ts: str, cluster: list[str],
      .write.mode("overwrite").partitionBy(day_column).parquet(path))
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Write records as JSON lines (splittable, one object per line)."""
-    df.write.mode("overwrite").json(path)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
                properties: dict[str, str] | None = None, partitions: int | None = None) -> None:
     """Recreate a database table from the frame's schema and fill it in batches.

@@ -16,6 +16,7 @@ from meterbox.operators import merges
 from meterbox.operators.quality import enforce_contract
 from meterbox.operators.writers import table_exists
 from meterbox.plans.landing import months_between
+from meterbox.plans.warehouse import DEDUP_KEYS
 from meterbox.schemas import FACT_CONTRACT, struct_of
 from meterbox.session import checkpointed
 
@@ -58,6 +59,30 @@ def load_fact(spark: SparkSession, fact: DataFrame, path: str, full_refresh: boo
     return spark.read.schema(schema).parquet(path)
 
 
+def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """What a stored trip fact lacks against a full rebuild, per service and pickup month.
+
+    Trips match on the four columns that repeats are collapsed by, NULL equal to
+    NULL. Months without drift are included, and NULL pickups form a month of their own.
+    """
+    others = [c for c in rebuilt.columns if c not in (*DEDUP_KEYS, FACT_KEY)]
+
+    def side(fact: DataFrame, name: str) -> DataFrame:
+        return fact.select(*(F.col(k).alias(f"{name}_{k}") for k in DEDUP_KEYS), F.struct(*others).alias(name))
+
+    same = [F.col(f"old_{k}").eqNullSafe(F.col(f"new_{k}")) for k in DEDUP_KEYS]
+    both = side(rebuilt, "new").join(side(stored, "old"), same, "full")
+    is_new, is_old = F.col("new").isNotNull(), F.col("old").isNotNull()
+    either = lambda key: F.coalesce(f"new_{key}", f"old_{key}")
+    amount = lambda name: F.coalesce(F.sum(f"{name}.total_amount"), F.lit(0))
+    return both.groupBy(
+        either("service_type").alias("service_type"),
+        F.trunc(either("pickup_datetime").cast("date"), "month").alias("pickup_month")).agg(
+        F.count_if(is_new).alias("rebuilt_trips"), F.count_if(is_new & ~is_old).alias("missing_trips"),
+        F.count_if(is_new & is_old & (F.col("new") != F.col("old"))).alias("outdated_trips"),
+        (amount("new") - amount("old")).cast("decimal(38,3)").alias("revenue_gap")).where("rebuilt_trips > 0")
+
+
 def upsert(spark: SparkSession, batch: DataFrame, table: str, root: str,
            key: str | list[str] = FACT_KEY) -> DataFrame:
     """Merge ``batch`` into catalog table ``table`` by key: replace matches, insert the rest.

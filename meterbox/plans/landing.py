@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.functions.expressions import row_fingerprint, row_fingerprint_bytes
+from meterbox.operators.joins import broadcast_if_small
 from meterbox.operators.merges import keep_earliest_file, merge_insert_only
 from meterbox.operators.writers import by_partition_value, ensure_table
 from meterbox.schemas import FEED_COLUMNS, FEED_TIMES, struct_of
@@ -85,15 +86,6 @@ def fingerprint_daily(feed: str, raw: DataFrame) -> DataFrame:
                       F.col(pickup).cast("date").alias("pickup_date"))
 
 
-def new_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
-    """Rows of a batch of files to insert into ``target``.
-
-    Each identity keeps only its earliest file's rows within the batch, and
-    identities already stored are dropped.
-    """
-    return merge_insert_only(keep_earliest_file(batch, "unique_row_id"), target, "unique_row_id")
-
-
 LANDED_PARTITION = "pickup_month"
 
 
@@ -182,52 +174,58 @@ def backfill(spark: SparkSession, feed: str, raw: DataFrame, first: str, last: s
     return land_files(spark, feed, read_months(raw, feed, first, last), target_path)
 
 
-def land_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> DataFrame:
-    """Land files into a pickup-date-partitioned table keyed by the binary five-field digest.
+def month_table(file_name: Column | str) -> Column:
+    """The name of a monthly file's own table: the file name without ending, with underscores."""
+    return F.translate(F.regexp_replace(file_name, r"\.csv$", ""), "-", "_")
+
 
-    Each file is first written as its own month table (one partition per file
-    of a staging folder), which leaves the tables of files loaded before as they
-    are; the merge then inserts rows of this batch whose key no earlier
-    file loaded. The target is pruned to the pickup dates of the batch
-    (NULL included) before the anti-join, since the key contains pickup time.
+def merge_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Refill the month table of each file of ``raw`` and merge them into the table by pickup date.
+
+    Month tables are the partitions of a staging folder, which leaves those of
+    files loaded before as they are. The merge inserts rows whose binary
+    five-field key no earlier file loaded; the target is pruned to the pickup
+    dates of the batch, since the key contains the pickup time. Returns the
+    rows of the month tables and those inserted.
     """
     schema = struct_of(daily_columns(feed))
     monthly_path, target_path = f"{root}/monthly", f"{root}/by_day"
-    (by_partition_value(fingerprint_daily(feed, raw), "filename")
+    rows = fingerprint_daily(feed, raw).withColumn("month_table", month_table("filename"))
+    (by_partition_value(rows, "month_table")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("filename").parquet(monthly_path))
-    files = raw.select(F.col("source_file").alias("filename")).distinct()
-    batch = (spark.read.parquet(monthly_path).join(files, "filename", "left_semi")
-             .select(*schema.fieldNames()))
+     .partitionBy("month_table").parquet(monthly_path))
+    # The comparison holds for every name; Spark only prunes by a side that has one.
+    tables = raw.select(month_table("source_file").alias("month_table")).where("month_table >= ''").distinct()
+    batch = (spark.read.schema(rows.schema).parquet(monthly_path)
+             .join(broadcast_if_small(tables), "month_table", "left_semi").select(*schema.fieldNames()))
     target = ensure_table(spark, target_path, schema)
     pruned = prune_to_days(target, batch, "pickup_date")
-    inserted = merge_insert_only(keep_earliest_file(batch, "unique_row_id"), pruned,
-                                 "unique_row_id")
+    inserted = checkpointed(merge_insert_only(keep_earliest_file(batch, "unique_row_id"), pruned, "unique_row_id"))
     (by_partition_value(inserted, "pickup_date").write.mode("append")
      .partitionBy("pickup_date").parquet(target_path))
-    return spark.read.schema(schema).parquet(target_path)
+    return batch, inserted
 
 
-PRUNE_DAY_LIMIT = 10_000
+def land_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> DataFrame:
+    """Land files into a pickup-date-partitioned table keyed by the binary digest and return it."""
+    merge_daily(spark, feed, raw, root)
+    return spark.read.schema(struct_of(daily_columns(feed))).parquet(f"{root}/by_day")
 
 
-def prune_to_days(target: DataFrame, batch: DataFrame, day_column: str,
-                  limit: int = PRUNE_DAY_LIMIT) -> DataFrame:
+def prune_to_days(target: DataFrame, batch: DataFrame, day_column: str) -> DataFrame:
     """The target rows on the batch's days (NULL day included), read by partition.
 
-    A bounded probe collects the batch's distinct days; up to ``limit`` of
-    them become a partition filter, so only those day folders are listed
-    and read. Beyond that the target is semi-joined on the day instead.
+    Joined by equality, the batch's days prune the target's partitions at run
+    time; a null-safe comparison would not, so rows without a day are picked by
+    a filter of their own.
     """
-    probe = batch.select(day_column).distinct().limit(limit + 1).collect()
-    if len(probe) > limit:
-        days = batch.select(F.col(day_column).alias("__day")).distinct()
-        return target.join(days, target[day_column].eqNullSafe(days["__day"]), "left_semi")
-    values = [r[0] for r in probe if r[0] is not None]
-    keep = F.col(day_column).isin(values) if values else F.lit(False)
-    if any(r[0] is None for r in probe):
-        keep = keep | F.col(day_column).isNull()
-    return target.filter(keep)
+    days = batch.select(day_column).distinct()
+    # Spark only prunes by a side with a comparison; this one holds for every day.
+    known = days.where(F.col(day_column) >= F.lit("0001-01-01").cast("date"))
+    without_day = F.col(day_column).isNull()
+    any_without = days.where(without_day).agg(F.count(F.lit(1))).scalar() > 0
+    return target.join(broadcast_if_small(known), day_column, "left_semi").select(*target.columns).unionByName(
+        target.where(without_day & any_without))
 
 
 def reload_staging(spark: SparkSession, feed: str, raw_file: DataFrame, path: str) -> DataFrame:

@@ -73,3 +73,23 @@ SELECT l.*, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM ({LAND_YELLOW
 WRITE_CLUSTERED_BY_DROPOFF_SQL = f"""
 SELECT l.*, CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date FROM ({LAND_YELLOW_FILES_SQL}) l
 """
+
+
+def _schedule_sql(feed: str, hour: int) -> str:
+    pickup, dropoff = FEED_TIMES[feed]
+    return f"""
+SELECT '{feed}' AS feed, month + INTERVAL {hour} HOUR AS scheduled_at,
+       strftime(month, '{feed}_tripdata_%Y-%m.csv') AS file_name,
+       strftime(month, '{feed}_tripdata_%Y_%m') AS month_table,
+       COUNT(source_file) AS month_rows, COUNT(*) FILTER (source_file = first_file) AS inserted_rows
+FROM generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2020-12-01', INTERVAL 1 MONTH) m(month)
+LEFT JOIN (
+  SELECT source_file, MIN(source_file) OVER (
+    PARTITION BY VendorID, {pickup}, {dropoff}, PULocationID, DOLocationID) AS first_file
+  FROM {feed}_trips
+  WHERE source_file BETWEEN '{feed}_tripdata_2019-01.csv' AND '{feed}_tripdata_2020-12.csv'
+) t ON source_file = strftime(month, '{feed}_tripdata_%Y-%m.csv')
+GROUP BY month"""
+
+
+RUN_MONTHLY_SCHEDULE_SQL = f"{_schedule_sql('green', 9)} UNION ALL {_schedule_sql('yellow', 10)}"

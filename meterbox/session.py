@@ -45,9 +45,8 @@ def build_session(master: str | None = None, app_name: str = "meterbox",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for tables and checkpoints written by jobs.
 
-    The cluster names it in ``spark.checkpoint.dir``; the warehouse folder is
-    the fallback. Both are shared storage on a cluster, never a machine-local
-    temporary folder.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local session, whose
+    tasks all run on this machine, may fall back to the warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -55,6 +54,8 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -74,7 +75,7 @@ def checkpointed(df):
     """``df.checkpoint()`` into the cluster's checkpoint folder, cutting its lineage.
 
     The folder comes from the session; only when none is set is one chosen
-    under the shared root (the warehouse folder), never a machine-local path.
+    under the shared root.
     """
     spark = df.sparkSession
     context = spark.sparkContext

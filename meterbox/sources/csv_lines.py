@@ -86,10 +86,6 @@ def integer_ok(text: Column) -> Column:
     return text.isNull() | (text == "") | integer_value(text).isNotNull()
 
 
-def empty_as_null(text: Column) -> Column:
-    return F.when(text != "", text)
-
-
 def file_facts(lines: DataFrame, columns: list[str]) -> DataFrame:
     """One row per file: its header names, header width and readability.
 

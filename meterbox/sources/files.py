@@ -59,12 +59,6 @@ def external_csv(spark: SparkSession, name: str, location: str, schema: str) ->
     return spark.table(name)
 
 
-def read_inferred_csv(spark: SparkSession, paths) -> DataFrame:
-    """Read CSV with types detected from the data (one extra pass over the files)."""
-    return (spark.read.option("header", "true").option("inferSchema", "true")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(paths))
-
-
 def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
     if a == b:
         return a
@@ -128,11 +122,6 @@ def load_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("header", "true").csv(path)
 
 
-def month_paths(root: str, feed: str, months: Iterable[str], suffix: str = ".csv.gz") -> list[str]:
-    """Paths of a feed's monthly files: ``<root>/<feed>_tripdata_<YYYY-MM><suffix>``."""
-    return [f"{root.rstrip('/')}/{feed}_tripdata_{m}{suffix}" for m in months]
-
-
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """File name, size and modification time of every file under ``folder``.
 
@@ -157,12 +146,6 @@ def ensure_table_with_comments(spark: SparkSession, name: str, columns: list[tup
     return spark.table(name)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a model under a name without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def append_files(spark: SparkSession, paths: list[str], target: str,
                  schema: str | T.StructType) -> DataFrame:
     """Append each CSV file to the Parquet table at ``target``, one write job per file.

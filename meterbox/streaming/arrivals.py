@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbox.operators.joins import broadcast_if_small
 from meterbox.operators.merges import merge_insert_only
 from meterbox.operators.writers import by_partition_value, ensure_table, table_exists
 from meterbox.plans import landing
@@ -78,30 +79,17 @@ def _log_files(spark: SparkSession, rows: DataFrame, log_path: str, batch_id: in
 def _earliest_by_arrival(batch: DataFrame, arrival: DataFrame | None) -> DataFrame:
     # Within one micro-batch holding several files, an identity keeps the rows
     # of the file that arrived first; files missing from the arrival order come
-    # after all others, by name. The order is an integer, so the first file per
-    # identity is a hash aggregate.
-    from meterbox.operators.aggregates import order_codes, small_encoding
-    from meterbox.operators.joins import broadcast_if_small
-    by_name = small_encoding(batch, "filename")
-    if by_name is None:
-        codes = broadcast_if_small(order_codes(batch, "filename")).select(
-            F.col("value").alias("__name"), F.col("code").alias("__name_code"))
-        batch = batch.join(codes, batch["filename"] == codes["__name"], "left").drop("__name")
-        name_code = F.col("__name_code")
-    else:
-        name_code = by_name.encode(F.col("filename"))
+    # after all others, by name.
     if arrival is None:
-        ranked = batch.withColumn("__rank", F.lit(None).cast("bigint"))
+        ranked = batch.withColumn("__rank", F.lit(None).cast("int"))
     else:
         ranked = batch.join(broadcast_if_small(arrival.select(
             F.col("file_name").alias("filename"), F.col("arrival_rank").alias("__rank"))),
             "filename", "left")
-    ranked = ranked.withColumn("__order", F.coalesce(
-        F.col("__rank").cast("bigint"), F.lit(1 << 40) + name_code))
-    first = ranked.groupBy("unique_row_id").agg(F.min("__order").alias("__first"))
-    keep = ranked.join(first, (ranked["unique_row_id"] == first["unique_row_id"])
-                       & (ranked["__order"] == first["__first"]), "left_semi")
-    return keep.drop("__rank", "__order", "__name_code")
+    ranked = ranked.withColumn("__order", F.struct(F.col("__rank").isNull(), "__rank", "filename"))
+    first = ranked.groupBy(F.col("unique_row_id").alias("__id")).agg(F.min("__order").alias("__first"))
+    same = (F.col("unique_row_id") == F.col("__id")) & F.col("__order").eqNullSafe(F.col("__first"))
+    return ranked.join(first, same, "left_semi").drop("__rank", "__order")
 
 
 def arrival_order(deliveries: DataFrame, feed: str | None = None) -> DataFrame:
@@ -151,18 +139,6 @@ def ingest_arrivals(spark: SparkSession, feed: str, source: str, target_path: st
     return landing.read_landed(spark, feed, target_path)
 
 
-def of_months(stored: DataFrame, months: DataFrame) -> DataFrame:
-    """Stored trips of the given pickup months, reading only those partitions.
-
-    Equality prunes partitions at run time and a null-safe comparison does not, so
-    trips without a pickup month are picked by a filter of their own.
-    """
-    without_month = F.col("pickup_month").isNull()
-    any_without = months.filter(without_month).agg(F.count(F.lit(1))).scalar() > 0
-    return stored.join(months, "pickup_month", "left_semi").unionByName(
-        stored.filter(without_month & any_without))
-
-
 def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: str,
                           checkpoint: str, payments: DataFrame, zones: DataFrame,
                           max_files_per_trigger: int | None = None) -> DataFrame:
@@ -184,9 +160,8 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
                      else as_green_trips(stage_green(fresh)))
             month = F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month")
             incoming = clean_trips(trips, payments, encode_strings=False).select("*", month)
-            months = trips.select(month).distinct()
             if table_exists(spark, state_path):
-                stored = of_months(spark.read.parquet(state_path), months)
+                stored = landing.prune_to_days(spark.read.parquet(state_path), trips.select(month), "pickup_month")
             else:
                 stored = None
             merged = incoming if stored is None else incoming.unionByName(stored)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,20 @@ def test_fact_incremental_and_full_refresh(spark, sf001, scratch_dir):
     assert incremental.load_fact(spark, full, path, full_refresh=True).count() == full.count()
 
 
+def test_drift_of_a_stored_fact(spark):
+    # Trips are made up: one unchanged, one corrected, one missing and one without a pickup time.
+    columns = ("trip_id string, vendor_id int, service_type string, pickup_location_id int, pickup_datetime timestamp_ntz, "
+               "zone string, total_amount decimal(18,3)")
+    at = dt.datetime(2020, 1, 5)
+    rebuilt = [("a", 1, "Green", 7, at, "z", 5), ("b", 1, "Green", 8, at, None, 6), ("c", 2, "Green", 7, at, None, None),
+               ("d", None, "Yellow", 7, None, "z", 4)]
+    stored = [rebuilt[0], ("b", 1, "Green", 8, at, "z", 2), rebuilt[3]]
+    make = lambda rows: spark.createDataFrame([(*r[:-1], None if r[-1] is None else Decimal(r[-1])) for r in rows], columns)
+    drift = {tuple(r) for r in incremental.fact_drift(make(stored), make(rebuilt)).collect()}
+    assert drift == {("Green", dt.date(2020, 1, 1), 3, 1, 1, Decimal(4)), ("Yellow", None, 1, 0, 0, Decimal(0))}
+    assert all(tuple(r)[3:] == (0, 0, 0) for r in incremental.fact_drift(make(rebuilt), make(rebuilt)).collect())
+
+
 def test_upsert_repoints_table(spark, sf001, scratch_dir):
     target = build_fact(spark, sf001, source_files=incremental.file_months("2019-01", "2020-06"))
     target.write.parquet(f"{scratch_dir}/initial")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbox.operators.merges import keep_earliest_file, merge_insert_only
-from meterbox.plans import deliveries, landing
+from meterbox.plans import deliveries, landing, schedule
 from meterbox.plans import checks_sql, landing_sql
 from tests.compare import assert_same_rows, duck, plan_text
 
@@ -131,3 +131,16 @@ def test_monthly_merge_reads_only_touched_months(spark, sf001, scratch_dir):
     pruned = landing.prune_to_days(target, batch, landing.LANDED_PARTITION)
     assert "PartitionFilters: [" in plan_text(pruned)
     assert pruned.count() < target.count()
+
+
+def test_schedule_matches_reference_sql(spark, sf001):
+    assert_same_rows(schedule.run_monthly_schedule_job(spark, sf001), duck(sf001), landing_sql.RUN_MONTHLY_SCHEDULE_SQL)
+
+
+def test_repeated_schedule_inserts_nothing(spark, sf0001, scratch_dir):
+    raw = spark.read.parquet(f"{sf0001}/green_trips.parquet").where("source_file <> 'green_tripdata_2019-03.csv'")
+    replay = lambda: schedule.replay_schedule(spark, "green", raw, "2019-02", "2019-04", scratch_dir).collect()
+    once, twice = replay(), replay()
+    assert [r.month_rows for r in twice] == [r.month_rows for r in once] and once[0].inserted_rows > 0
+    assert {r.file_name: r.month_rows for r in once}["green_tripdata_2019-03.csv"] == 0
+    assert not any(r.inserted_rows for r in twice)

@@ -51,4 +51,4 @@ def test_only_touched_months_are_read(spark, scratch_dir):
     stored = spark.read.parquet(scratch_dir + "/state")
     for picked, want in (("id = 1", {1}), ("id >= 2", {2, 3}), ("id = 3", {3})):
         months = trips.filter(picked).select("pickup_month").distinct()
-        assert {r.id for r in arrivals.of_months(stored, months).collect()} == want
+        assert {r.id for r in landing.prune_to_days(stored, months, "pickup_month").collect()} == want
