@@ -160,12 +160,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
              .groupBy(F.coalesce(F.col("component_id").cast("string"), "fingerprint")
                       .alias("component"))
              .agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
-             .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
-             .distinct())
-    same = F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_key") == F.col("kept_key"))
-    once = Window.partitionBy("kept_id", "kept_key").orderBy("kept_id")
-    return (whole_rows(docs).join(first, same).withColumn("copy", F.row_number().over(once))
-            .where("copy = 1").select("row.*"))
+             .select(F.col("kept.doc_id").alias("row_id"), F.col("kept.text_key").alias("row_key")))
+    # Keys without nulls are joined by plain equality, whose partitioning the window can use.
+    named = lambda rows: rows.withColumn("row_id", F.coalesce(F.col("row_id").cast("string"), F.lit("")))
+    once = Window.partitionBy("row_id", "row_key").orderBy("row_id")
+    return (named(whole_rows(docs)).join(named(first).distinct(), ["row_id", "row_key"])
+            .withColumn("copy", F.row_number().over(once)).where("copy = 1").select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
