@@ -22,6 +22,7 @@ from meterbox.session import table_path
 PROFILE_SIZE = 300
 #: Labelled documents to learn from, at most, of each language.
 SAMPLE_DOCUMENTS = 500
+PARTS = 16
 UNDETERMINED = "und"
 #: Below this score a text resembles no known language.
 MIN_SCORE = 0.1
@@ -83,9 +84,15 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Profi
     ids; rows without an id, text or language are left out.
     """
     usable = labelled.where("doc_id is not null and text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= sample).select("doc_id").distinct())
+
+    def first(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+
+    # Chosen in parts first, so that the last step sees at most PARTS * sample ids of a language.
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)).alias("part")
+    in_parts = first(usable.select("doc_id", "lang", part), "lang", "part")
+    chosen = first(in_parts, "lang").select("doc_id").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
