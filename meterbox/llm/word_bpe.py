@@ -22,6 +22,10 @@ WORD_BPE_FILE = "word_bpe_49k.json"
 # Below this code point lower-casing needs no context and texts are already composed.
 SIMPLE_LIMIT = 0x300
 
+# Characters below it that are not simple: separators, which only Python's patterns take
+# for blanks, and two letters whose small forms lie above the limit.
+EXCEPTIONS = r"\x1c-\x1f\u023a\u023e"
+
 
 def default_tokenizer_file() -> str:
     """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -58,7 +62,7 @@ class WordBpe:
         self.split = library.pre_tokenizer.pre_tokenize_str
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.simple_words = re.compile(simple_pattern(pattern)).findall
-        self.beyond_simple = re.compile(f"[^\\x00-{chr(SIMPLE_LIMIT - 1)}]").search
+        self.beyond_simple = re.compile(f"[{EXCEPTIONS}{chr(SIMPLE_LIMIT)}-\U0010ffff]").search
         self.bytes_of = {s: b for b, s in enumerate(symbols)}
         self.special_parts = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
 

@@ -6,9 +6,9 @@ import random
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from meterbox.llm import packing, token_automaton, token_counts
+from meterbox.llm import packing, token_automaton, token_counts, word_bpe
 
 # Invented texts: special strings, composed and decomposed letters, long runs.
 TEXTS = ["", " ", "a", "Hello, it's we'Re 'LL", "<|endoftext|>x <|startoftext|>", "<|endoftext|", "İstanbul ΣΑΣ ſK Å",
@@ -34,6 +34,36 @@ def test_ids_counts_and_decoding_match_library(tokenizer_file):
         assert automaton.decode(packed) == library.decode(expected, skip_special_tokens=False), text
 
 
+@pytest.fixture()
+def small_tokenizer_file(scratch_dir):
+    """A vocabulary of single bytes and one merge, which splits texts like the large one."""
+    symbols = word_bpe.byte_symbols()
+    tokens = [*symbols, *(s + "</w>" for s in symbols), "ab</w>"]
+    library = Tokenizer(models.BPE({t: i for i, t in enumerate(tokens)}, [("a", "b</w>")], end_of_word_suffix="</w>"))
+    library.normalizer = normalizers.Sequence(
+        [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()])
+    words = Regex(r"<\|startoftext\|>|<\|endoftext\|>|'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+    library.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Split(words, "removed", invert=True),
+        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    library.add_special_tokens(["<|startoftext|>", "<|endoftext|>"])
+    library.save(f"{scratch_dir}/small.json")
+    return f"{scratch_dir}/small.json"
+
+
+def test_every_simple_character_splits_as_in_library(small_tokenizer_file):
+    library = Tokenizer.from_file(small_tokenizer_file)
+    automaton = token_automaton.automaton(small_tokenizer_file)
+    counter = token_counts.counter(small_tokenizer_file)
+    for character in map(chr, range(word_bpe.SIMPLE_LIMIT)):
+        text = f"ab{character}ab {character} .{character}."
+        expected = library.encode(text, add_special_tokens=False).ids
+        packed = automaton.encode(text)
+        assert np.frombuffer(packed, "<u4").tolist() == expected, repr(character)
+        assert counter.count(text) == len(expected), repr(character)
+        assert automaton.decode(packed) == library.decode(expected, skip_special_tokens=False), repr(character)
+
+
 def test_columns_keep_every_row(make_docs, tokenizer_file):
     rows = [(1, None, "en", "a"), (2, "", None, None), (3, "some words", "en", "a"), (3, "some words", "en", "a"),
             (None, "more", "en", "a")]
