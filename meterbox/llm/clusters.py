@@ -59,9 +59,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def name_components(members: DataFrame, components: DataFrame,
                     facts: DataFrame | None = None) -> DataFrame:
-    """Add `component_id`, the smallest `id` of a component, to rows of (`id`, `node`, ...).
+    """Add `component` and `component_id`, its smallest `id`, to rows of (`id`, `node`, ...).
 
-    Nodes outside `components` stand alone. A component whose ids are all null has
+    `component` is a node of its own for each component, while unlike rows that share an
+    id may give several components the same `component_id`. Nodes outside `components` stand alone. A component whose ids are all null has
     a null `component_id`. `facts` may give more columns for each `node`.
     """
     smallest = members.groupBy("node").agg(F.min("id").alias("id"))
@@ -69,7 +70,7 @@ def name_components(members: DataFrame, components: DataFrame,
         "component", F.coalesce("component", "node"))
     named = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     # Stored first, so that adaptive execution can split a hot node in the last join.
-    by_node = placed.select("node", "component").join(named, "component").drop("component")
+    by_node = placed.select("node", "component").join(named, "component")
     if facts is not None:
         by_node = by_node.join(facts, "node")
     return members.join(checkpointed(by_node), "node")

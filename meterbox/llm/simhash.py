@@ -130,6 +130,14 @@ def link_groups(fingerprints: DataFrame, radius: int) -> DataFrame:
     return side_by_side(groups, GROUP).mapInPandas(connect, "a long, b long")
 
 
+def grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """`id`, `text_key`, `node`, `component` and `component_id` of each document."""
+    members = checkpointed(docs.select(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"),
+        fingerprint("text", shingle).alias("node")))
+    return name_components(members, connected_components(link_groups(members, radius)))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
                     radius: int = RADIUS) -> DataFrame:
     """`doc_id`, `text_key`, `fingerprint` and `component_id` of each document.
@@ -140,13 +148,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
     share a `doc_id`. Repeated rows stay; null ids are never a `component_id` unless
     a component has no other.
     """
-    members = checkpointed(docs.select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"),
-        fingerprint("text", shingle).alias("node")))
-    named = name_components(members, connected_components(link_groups(members, radius)))
-    return named.select(F.col("id").alias("doc_id"), "text_key",
-                        F.lpad(F.lower(F.hex("node")), 16, "0").alias("fingerprint"),
-                        "component_id")
+    return grouped(docs, shingle, radius).select(
+        F.col("id").alias("doc_id"), "text_key",
+        F.lpad(F.lower(F.hex("node")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
@@ -155,12 +159,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
 
     The row with the smallest `doc_id` stays; of several such rows, one.
     """
-    found = near_duplicates(docs, shingle, radius)
-    first = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy(F.coalesce(F.col("component_id").cast("string"), "fingerprint")
-                      .alias("component"))
-             .agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
-             .select(F.col("kept.doc_id").alias("row_id"), F.col("kept.text_key").alias("row_key")))
+    first = (grouped(docs, shingle, radius)
+             .where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("component")
+             .agg(F.min(F.struct("id", "text_key")).alias("kept"))
+             .select(F.col("kept.id").alias("row_id"), F.col("kept.text_key").alias("row_key")))
     # Keys without nulls are joined by plain equality, whose partitioning the window can use.
     named = lambda rows: rows.withColumn("row_id", F.coalesce(F.col("row_id").cast("string"), F.lit("")))
     once = Window.partitionBy("row_id", "row_key").orderBy("row_id")

@@ -60,6 +60,12 @@ def test_one_document_of_each_group_stays(make_docs):
     assert simhash.drop_near_duplicates(make_docs([])).count() == 0
 
 
+def test_groups_that_share_their_smallest_id_stay_apart(make_docs):
+    rows = [(1, "a b c d", None, None), (1, "x y z w", None, None), (2, "x y z w", None, None)]
+    kept = simhash.drop_near_duplicates(make_docs(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "a b c d"), (1, "x y z w")]
+
+
 def test_bit_planes_find_all_close_pairs():
     random_bits = np.random.default_rng(2)
     values = random_bits.integers(-2**63, 2**63 - 1, 700, dtype=np.int64)
