@@ -15,7 +15,8 @@ from meterbox.llm.clusters import join_hot
 from meterbox.llm.expressions import bind, whole_rows
 from meterbox.session import checkpointed, table_path
 
-MIN_SITES = 10
+# Up to three sites share a line mostly because they hold copies of the same document.
+MIN_SITES = 4
 SKETCH_ERROR = 0.1
 
 

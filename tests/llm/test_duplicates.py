@@ -129,6 +129,12 @@ def test_shared_lines(make_docs):
     assert line_dedup.remove_shared_lines(make_docs([]), 2).count() == 0
 
 
+def test_licence_lines_of_few_sources_are_cut(spark, sf001):
+    docs = line_dedup.remove_shared_lines_job(spark, sf001)
+    for licence in ("Apache License", "GNU General Public License", "MIT License", "All rights reserved.", "CC BY-NC"):
+        assert docs.where(docs.text.contains(licence)).count() == 1, licence
+
+
 def test_vectors(spark):
     random_values = np.random.default_rng(5)
     base = random_values.normal(size=(60, 24))
