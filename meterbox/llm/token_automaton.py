@@ -7,9 +7,12 @@ leads past both, and `right` can no longer follow `left`. A token's state is tha
 of its right part at the time of the merge, so the states are kept as versions:
 three table entries per merge describe the whole automaton.
 
-Every word, and every prefix of it that the automaton accepts, has exactly one path.
-A word is encoded by following arcs from left to right, longest tokens first, and
-going back from dead ends; a position once reached is never tried again.
+Its arcs are tokens, and exactly one path spells a given run of symbols. To read symbols
+instead, the paths are followed side by side: a reading state holds the last symbols, as
+far as a token may still grow from them, and the token that ends before each of them. One
+table entry for state and symbol names the next state and the one token that ends there,
+so a word is read without ever going back, and its path is then traced from the end.
+Entries are worked out when first needed.
 """
 
 from __future__ import annotations
@@ -27,10 +30,12 @@ from meterbox.session import table_path
 
 NEVER = sys.maxsize
 TOKEN = -1  # the trie's key for the token that ends at a node
+UNUSED = -2  # stands for a token after which no other can grow
+MAX_STATES = 200_000
 
 
 class TokenAutomaton:
-    """Versioned transition tables over tokens, and a trie of the tokens' symbols."""
+    """Versioned transition tables over tokens, and the tables for reading symbols."""
 
     def __init__(self, vocabulary: word_bpe.WordBpe):
         self.vocabulary = vocabulary
@@ -38,7 +43,6 @@ class TokenAutomaton:
         self.left, self.right = [0] * size, [0] * size
         self.added = [-1] * size
         self.closed: dict[tuple[int, int], int] = {}
-        self.arcs: list[dict[int, bool]] = [{} for _ in range(size)]
         self.trie: dict = {}
         spelled = {i: (i,) for i in (*vocabulary.inner, *vocabulary.last)}
         for symbol in spelled:
@@ -50,8 +54,16 @@ class TokenAutomaton:
             if path_is_open:
                 self.left[merged], self.right[merged], self.added[merged] = left, right, rank
                 self.add_to_trie(spelled[merged], merged)
+        self.start_reading()
         self.by_word = word_bpe.WordCache(self.encode_word)
 
+    def start_reading(self) -> None:
+        """Empty reading tables, with one state before the first symbol."""
+        self.states: dict[tuple, int] = {}
+        self.windows: list[tuple] = []
+        self.moves: list[dict[int, tuple[int, int, int]]] = []
+        self.reading_state((), (None,))
+
     def add_to_trie(self, symbols: tuple[int, ...], token: int) -> None:
         node = self.trie
         for symbol in symbols:
@@ -72,47 +84,56 @@ class TokenAutomaton:
             else:
                 state, version = self.right[state], newest
 
-    def encode_word(self, word: str) -> bytes:
-        """Token ids of a word, packed as little-endian unsigned 32-bit integers."""
-        if word in self.vocabulary.specials:
-            return self.vocabulary.specials[word].to_bytes(4, "little")
-        symbols = self.vocabulary.symbols(word)
-        size = len(symbols)
-        path: list[int] = []
-        options = [self.tokens_from(symbols, 0)]
-        reached = {0}
-        while True:
-            if not options[-1]:
-                options.pop()
-                path.pop()
-                continue
-            end, token = options[-1].pop()
-            if end in reached or path and not self.has_arc(path[-1], token):
-                continue
-            path.append(token)
-            if end == size:
-                return b"".join(t.to_bytes(4, "little") for t in path)
-            reached.add(end)
-            options.append(self.tokens_from(symbols, end))
-
-    def tokens_from(self, symbols: list[int], start: int) -> list[tuple[int, int]]:
-        """End position and id of every token that starts at a position, longest last."""
-        found, node = [], self.trie
-        for end in range(start, len(symbols)):
-            node = node.get(symbols[end])
+    def growing(self, symbols: tuple[int, ...]) -> dict | None:
+        """The trie's node for symbols, or None if no token begins with them."""
+        node = self.trie
+        for symbol in symbols:
+            node = node.get(symbol)
             if node is None:
                 break
-            if TOKEN in node:
-                found.append((end + 1, node[TOKEN]))
-        return found
-
-    def has_arc(self, state: int, token: int) -> bool:
-        """An entry of the final transition table, filled in when first used."""
-        arcs = self.arcs[state]
-        known = arcs.get(token)
-        if known is None:
-            known = arcs[token] = self.follows(state, token, NEVER)
-        return known
+        return node
+
+    def reading_state(self, symbols: tuple[int, ...], tokens: tuple) -> int:
+        """The state after reading `symbols`; `tokens` end before each of them and after the last."""
+        first = next(i for i in range(len(symbols) + 1) if self.growing(symbols[i:]) is not None)
+        kept = tuple(tokens[i] if self.growing(symbols[i:]) is not None else UNUSED
+                     for i in range(first, len(tokens)))
+        window = symbols[first:], kept
+        if window not in self.states:
+            self.states[window] = len(self.windows)
+            self.windows.append(window)
+            self.moves.append({})
+        return self.states[window]
+
+    def move(self, state: int, symbol: int) -> tuple[int, int, int]:
+        """The next state, the token that ends with `symbol`, and its number of symbols."""
+        symbols, tokens = self.windows[state]
+        read = (*symbols, symbol)
+        for i, before in enumerate(tokens):
+            node = self.growing(read[i:]) if before != UNUSED else None
+            if node and TOKEN in node and (before is None or self.follows(before, node[TOKEN], NEVER)):
+                return self.reading_state(read, (*tokens, node[TOKEN])), node[TOKEN], len(read) - i
+        raise ValueError("The vocabulary lacks a symbol.")
+
+    def encode_word(self, word: str | int) -> bytes:
+        """Token ids of a word, packed as little-endian unsigned 32-bit integers."""
+        if isinstance(word, int):
+            return word.to_bytes(4, "little")  # a special string
+        if len(self.windows) > MAX_STATES:
+            self.start_reading()
+        moves, state, ends = self.moves, 0, []
+        for symbol in self.vocabulary.symbols(word):
+            found = moves[state].get(symbol)
+            if found is None:
+                found = moves[state][symbol] = self.move(state, symbol)
+            state = found[0]
+            ends.append(found)
+        path, at = [], len(ends)
+        while at:
+            _, token, size = ends[at - 1]
+            path.append(token.to_bytes(4, "little"))
+            at -= size
+        return b"".join(reversed(path))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.by_word.__getitem__, self.vocabulary.words(text)))

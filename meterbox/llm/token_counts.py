@@ -29,9 +29,9 @@ class MergeCounter:
                       for rank, (left, right, _) in enumerate(vocabulary.merges)}
         self.by_word = word_bpe.WordCache(self.count_word)
 
-    def count_word(self, word: str) -> int:
-        if word in self.vocabulary.specials:
-            return 1
+    def count_word(self, word: str | int) -> int:
+        if isinstance(word, int):
+            return 1  # a special string
         symbols = self.vocabulary.symbols(word)
         count = size = len(symbols)
         rank_of, merges = self.ranks.get, self.vocabulary.merges

@@ -1,8 +1,8 @@
 """Read a byte-pair vocabulary with word ends and split texts into its words.
 
 The tokenizer file holds a `BPE` model whose words end in a marked symbol, a
-lower-casing normalizer, a split pattern and special strings that are matched
-in the raw text before anything else.
+lower-casing normalizer, a split pattern and special strings. Each special string is
+matched either in the raw text, before anything else, or in the normalized text.
 """
 
 from __future__ import annotations
@@ -48,8 +48,6 @@ class WordBpe:
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
         self.suffix: str = model["end_of_word_suffix"]
-        self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = {i: token for token, i in [*self.ids.items(), *self.specials.items()]}
         self.merges: list[tuple[int, int, int]] = []
         for left, right in model["merges"]:
             self.merges.append((self.ids[left], self.ids[right], self.ids[left + right]))
@@ -58,39 +56,58 @@ class WordBpe:
         self.last = [self.ids[s + self.suffix] for s in symbols]
 
         library = Tokenizer.from_file(path)
+        self.labels = {i: token for token, i in self.ids.items()} | {
+            t["id"]: library.decode([t["id"]], skip_special_tokens=False) for t in spec["added_tokens"]}
         self.normalize = library.normalizer.normalize_str
         self.split = library.pre_tokenizer.pre_tokenize_str
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.simple_words = re.compile(simple_pattern(pattern)).findall
         self.beyond_simple = re.compile(f"[{EXCEPTIONS}{chr(SIMPLE_LIMIT)}-\U0010ffff]").search
         self.bytes_of = {s: b for b, s in enumerate(symbols)}
-        self.special_parts = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
+        self.raw_specials = SpecialStrings(
+            {t["content"]: t["id"] for t in spec["added_tokens"] if not t["normalized"]})
+        self.normal_specials = SpecialStrings(
+            {self.normalize(t["content"]): t["id"] for t in spec["added_tokens"] if t["normalized"]})
 
     def symbols(self, word: str) -> list[int]:
         """Ids of a word's bytes, the last one marked as the word's end."""
         data = word.encode("utf-8")
         return [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
 
-    def words(self, text: str) -> list[str]:
-        """The words of a text, special strings among them kept as they are.
+    def words(self, text: str) -> list[str | int]:
+        """The words of a text in order, with the ids of special strings among them.
 
         Texts of simple characters take the split pattern itself; any other text
         goes through the tokenizer file's own normalizer and splitter, whose
         Unicode tables decide what a letter is.
         """
-        if "<|" in text:
-            parts = self.special_parts.split(text)
-            if len(parts) > 1:
-                return [w for i, part in enumerate(parts)
-                        for w in ([part] if i % 2 else self.words_of_part(part))]
-        return self.words_of_part(text)
-
-    def words_of_part(self, text: str) -> list[str]:
+        return self.raw_specials.between(text, self.words_of_part)
+
+    def words_of_part(self, text: str) -> list[str | int]:
+        if self.normal_specials.ids:
+            return self.normal_specials.between(self.normalize(text), self.split_words)
         if not self.beyond_simple(text):
             return self.simple_words(text.lower())
+        return self.split_words(self.normalize(text))
+
+    def split_words(self, normalized: str) -> list[str]:
         decode = self.bytes_of
-        return [bytes(decode[c] for c in piece).decode("utf-8")
-                for piece, _ in self.split(self.normalize(text))]
+        return [bytes(decode[c] for c in piece).decode("utf-8") for piece, _ in self.split(normalized)]
+
+
+class SpecialStrings:
+    """Strings that are tokens of their own wherever they occur, the longest first."""
+
+    def __init__(self, ids: dict[str, int]):
+        self.ids = ids
+        longest_first = sorted(ids, key=len, reverse=True)
+        self.parts = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split
+
+    def between(self, text: str, words: Callable[[str], list]) -> list:
+        """The `words` of the parts between special strings, and the ids of these."""
+        if not any(special in text for special in self.ids):
+            return words(text)
+        return [w for i, part in enumerate(self.parts(text)) for w in ([self.ids[part]] if i % 2 else words(part))]
 
 
 def simple_pattern(pattern: str) -> str:

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from meterbox.llm import packing, token_automaton, token_counts, word_bpe
 
@@ -34,9 +34,11 @@ def test_ids_counts_and_decoding_match_library(tokenizer_file):
         assert automaton.decode(packed) == library.decode(expected, skip_special_tokens=False), text
 
 
-@pytest.fixture()
-def small_tokenizer_file(scratch_dir):
-    """A vocabulary of single bytes and one merge, which splits texts like the large one."""
+def write_tokenizer(path: str, normalized: bool = False) -> str:
+    """A vocabulary of single bytes and one merge, which splits texts like the large one.
+
+    `normalized` says where its special strings are looked for.
+    """
     symbols = word_bpe.byte_symbols()
     tokens = [*symbols, *(s + "</w>" for s in symbols), "ab</w>"]
     library = Tokenizer(models.BPE({t: i for i, t in enumerate(tokens)}, [("a", "b</w>")], end_of_word_suffix="</w>"))
@@ -46,9 +48,30 @@ def small_tokenizer_file(scratch_dir):
     library.pre_tokenizer = pre_tokenizers.Sequence([
         pre_tokenizers.Split(words, "removed", invert=True),
         pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    library.add_special_tokens(["<|startoftext|>", "<|endoftext|>"])
-    library.save(f"{scratch_dir}/small.json")
-    return f"{scratch_dir}/small.json"
+    library.add_special_tokens([AddedToken(t, normalized=normalized) for t in (
+        "<|startoftext|>", "<|endoftext|>", "<|endoftext|>>", "<|Pad|>")])
+    library.save(path)
+    return path
+
+
+@pytest.fixture()
+def small_tokenizer_file(scratch_dir):
+    return write_tokenizer(f"{scratch_dir}/small.json")
+
+
+@pytest.mark.parametrize("normalized", [False, True])
+def test_special_strings_in_any_case(scratch_dir, normalized):
+    path = write_tokenizer(f"{scratch_dir}/small-{normalized}.json", normalized)
+    library = Tokenizer.from_file(path)
+    automaton, counter = token_automaton.automaton(path), token_counts.counter(path)
+    specials = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>>", "<|StartOfText|>", "<|pad|>", "<|Pad|>", "<|endoftext|"]
+    for special in specials:
+        for text in (special, f"!{special}", f"ab{special}ab", f"{special}.{special}", f"é\u0301 {special}\n{special}>"):
+            expected = library.encode(text, add_special_tokens=False).ids
+            packed = automaton.encode(text)
+            assert np.frombuffer(packed, "<u4").tolist() == expected, text
+            assert counter.count(text) == len(expected), text
+            assert automaton.decode(packed) == library.decode(expected, skip_special_tokens=False), text
 
 
 def test_every_simple_character_splits_as_in_library(small_tokenizer_file):
@@ -64,6 +87,23 @@ def test_every_simple_character_splits_as_in_library(small_tokenizer_file):
         assert automaton.decode(packed) == library.decode(expected, skip_special_tokens=False), repr(character)
 
 
+def test_reading_tables_start_anew_when_full(tokenizer_file, monkeypatch):
+    automaton = token_automaton.TokenAutomaton(word_bpe.load(tokenizer_file))
+    words = [w for text in random_texts(300) for w in automaton.vocabulary.words(text)]
+    expected = [automaton.encode_word(w) for w in words]
+    monkeypatch.setattr(token_automaton, "MAX_STATES", 50)
+    assert [automaton.encode_word(w) for w in words] == expected
+
+
+def test_long_texts_match_library(tokenizer_file):
+    library = Tokenizer.from_file(tokenizer_file)
+    automaton, counter = token_automaton.automaton(tokenizer_file), token_counts.counter(tokenizer_file)
+    for text in ("some words, é 12 " * 40_000, "thequick" * 5_000, "z" * 60_000):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(automaton.encode(text), "<u4").tolist() == expected
+        assert counter.count(text) == len(expected)
+
+
 def test_columns_keep_every_row(make_docs, tokenizer_file):
     rows = [(1, None, "en", "a"), (2, "", None, None), (3, "some words", "en", "a"), (3, "some words", "en", "a"),
             (None, "more", "en", "a")]
