@@ -7,7 +7,7 @@ table is scanned once however many not-null checks it carries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -107,6 +107,42 @@ def enforce_contract(df: DataFrame, declared: list[tuple[str, str]]) -> None:
         raise ContractError(f"contract violated by columns: {bad}")
 
 
+def fails_not_null(column: str) -> Column:
+    """Whether a row breaks a not-null test."""
+    return F.col(column).isNull()
+
+
+def fails_accepted(column: str, values: list) -> Column:
+    """Whether a row holds a non-NULL value outside ``values``."""
+    return F.col(column).isNotNull() & ~F.col(column).isin(values)
+
+
+class RowTests:
+    """Row-level tests counted while a table is written, so that they need no scan of their own.
+
+    ``tests`` maps names to the condition of a failing row. The counts belong to one write:
+    watch the frame just before it, where each row is counted in the task that writes it.
+    """
+
+    def __init__(self, tests: dict[str, Column]):
+        self.tests, self.seen = tests, Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        return df.observe(self.seen, *(F.count_if(fails).alias(f"t{i}") for i, fails in enumerate(self.tests.values())))
+
+    def failures(self) -> dict[str, int]:
+        """Failing rows of each test, once the write is done."""
+        counts = self.seen.get
+        return {name: counts.get(f"t{i}") or 0 for i, name in enumerate(self.tests)}
+
+
+def count_failures(df: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """(test_name, failures) of row-level tests over a frame, in a single pass."""
+    counts = df.agg(*(F.count_if(fails).alias(f"t{i}") for i, fails in enumerate(tests.values())))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("test_name"), F.col(f"t{i}").alias("failures")) for i, name in enumerate(tests)))))
+
+
 def null_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
     """NULL counts of several columns of one model in a single pass.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.operators import quality as Q
@@ -61,6 +61,11 @@ def build_models(spark: SparkSession, data_dir: str, root: str | None = None) ->
     fact = build_fact(spark, data_dir)
     if root is not None:
         fact = store_fact(fact, f"{root}/trip_fact")
+    return models_over(spark, data_dir, fact)
+
+
+def models_over(spark: SparkSession, data_dir: str, fact: DataFrame) -> Models:
+    """Every model, given the trip fact."""
     return Models({
         "stg_green": stage_green(read_table(spark, data_dir, "green_trips")),
         "stg_yellow": stage_yellow(read_table(spark, data_dir, "yellow_trips")),
@@ -130,41 +135,81 @@ def freshness(spark: SparkSession, data_dir: str, now: str = FRESHNESS_NOW) -> D
     ])
 
 
-def quality_report(models: Models) -> DataFrame:
-    """All 36 declared tests with failure counts and pass or fail status."""
-    def named(kind, model, cols, failures):
-        return failures.select(
-            F.lit("__".join([kind, model, *cols])).alias("test_name"), F.lit(kind).alias("kind"),
-            F.lit(model).alias("model"), F.coalesce(F.col("failures"), F.lit(0))
-            .cast("bigint").alias("failures"))
-
-    parts = [not_null_report(models).select(
-        F.concat_ws("__", F.lit("not_null"), "model", "column").alias("test_name"),
-        F.lit("not_null").alias("kind"), "model", "failures")]
-    for m, c in UNIQUE:
-        parts.append(named("unique", m, [c], Q.check_unique(models[m], c)
-                           .agg(F.sum("occurrences").alias("failures"))))
-    for m, c, values in ACCEPTED:
-        parts.append(named("accepted_values", m, [c], Q.check_accepted(models[m], c, values)
-                           .agg(F.sum("occurrences").alias("failures"))))
-    for child, c, parent, field in RELATIONSHIPS:
-        parts.append(named("relationships", child, [c],
-                           Q.check_relationship(models[child], c, models[parent], field)
-                           .agg(F.sum("occurrences").alias("failures"))))
-    parts.append(named("unique_combination_of_columns", "monthly_zone_revenue", MART_GRAIN,
-                       grain_violations(models).agg(F.sum("occurrences").alias("failures"))))
-    return _union(parts).withColumn(
-        "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+def row_tests(model: str) -> dict[str, Column]:
+    """The not-null and accepted-values tests of a model, by name."""
+    return {
+        **{f"not_null__{model}__{c}": Q.fails_not_null(c) for c in NOT_NULL.get(model, [])},
+        **{f"accepted_values__{m}__{c}": Q.fails_accepted(c, values) for m, c, values in ACCEPTED if m == model}}
+
+
+def repeated_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row: how many rows share their non-NULL key, or their combination of columns."""
+    found = Q.check_unique(df, *columns) if len(columns) == 1 else Q.check_unique_combination(df, columns)
+    return found.agg(F.sum("occurrences").alias("failures"))
 
 
-def store_models(spark: SparkSession, data_dir: str, root: str) -> Models:
-    """All models, with the fact, dimensions and mart stored once under ``root``."""
-    models = build_models(spark, data_dir, root)
-    stored = dict(models.frames)
+def quality_report(models: Models, counted: dict[str, int] | None = None) -> DataFrame:
+    """All 36 declared tests with failure counts and pass or fail status.
+
+    ``counted`` holds the failures of row-level tests that were counted while their tables
+    were written; the others are counted here, in one pass for each model. The fact is read
+    once for its key and once for both zone roles.
+    """
+    counted = counted or {}
+    parts = []
+    if counted:
+        parts.append(models["dim_zones"].sparkSession.createDataFrame(
+            list(counted.items()), "test_name string, failures bigint"))
+    for model in models.frames:
+        tests = {name: fails for name, fails in row_tests(model).items() if name not in counted}
+        if tests:
+            parts.append(Q.count_failures(models[model], tests))
+    named = lambda kind, model, columns: F.lit("__".join([kind, model, *columns])).alias("test_name")
+    # Deduplicated trips are columns of the fact, row by row, and share its key.
+    same_key = F.array(*(named("unique", m, ["trip_id"]) for m in ("clean_trips", "trip_fact")))
+    parts.append(repeated_rows(models["trip_fact"], ["trip_id"]).select(
+        F.explode(same_key).alias("test_name"), "failures"))
+    for model, column in UNIQUE:
+        if column != "trip_id":
+            parts.append(repeated_rows(models[model], [column]).select(named("unique", model, [column]), "failures"))
+    parts.append(repeated_rows(models["monthly_zone_revenue"], MART_GRAIN).select(
+        named("unique_combination_of_columns", "monthly_zone_revenue", MART_GRAIN), "failures"))
+
+    roles = [column for _, column, _, _ in RELATIONSHIPS]
+    pairs = models["trip_fact"].groupBy(*roles).agg(F.count(F.lit(1)).alias("n"))
+    none = models["trip_fact"].sparkSession.range(1).select(
+        *(F.lit(None).cast("int").alias(c) for c in roles), F.lit(0).alias("n"))
+    places = pairs.unionByName(none).select("n", F.inline(F.array(*(
+        F.struct(named("relationships", "trip_fact", [c]), F.col(c).alias("location_id")) for c in roles))))
+    known = models["dim_zones"].where("location_id is not null").select("location_id", F.lit(True).alias("known")).distinct()
+    parts.append(places.join(known, "location_id", "left").groupBy("test_name").agg(F.sum(
+        F.when(F.col("location_id").isNotNull() & F.col("known").isNull(), F.col("n"))).alias("failures")))
+
+    report = _union(parts).withColumn("failures", F.coalesce("failures", F.lit(0)).cast("bigint"))
+    part = lambda i: F.split_part("test_name", F.lit("__"), F.lit(i))
+    return report.select("test_name", part(1).alias("kind"), part(2).alias("model"), "failures",
+                         F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
+
+
+def store_models(spark: SparkSession, data_dir: str, root: str) -> tuple[Models, dict[str, int]]:
+    """All models, with the fact, dimensions and mart stored once under ``root``.
+
+    Also returns the failures of their row-level tests, counted during the writes.
+    """
+    counted: dict[str, int] = {}
+
+    def store(name: str, df: DataFrame, *models: str) -> DataFrame:
+        tests = Q.RowTests({k: fails for model in (name, *models) for k, fails in row_tests(model).items()})
+        tests.watch(df).write.mode("overwrite").parquet(f"{root}/{name}")
+        counted.update(tests.failures())
+        return spark.read.parquet(f"{root}/{name}")
+
+    fact = build_fact(spark, data_dir)
+    Q.enforce_contract(fact, FACT_CONTRACT)
+    frames = models_over(spark, data_dir, store("trip_fact", fact, "clean_trips")).frames
     for name in ("dim_zones", "dim_vendors", "monthly_zone_revenue"):
-        models[name].write.mode("overwrite").parquet(f"{root}/{name}")
-        stored[name] = spark.read.parquet(f"{root}/{name}")
-    return Models(stored)
+        frames[name] = store(name, frames[name])
+    return Models(frames), counted
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -173,10 +218,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
     The quality report is stored beside the tables at ``<root>/quality_report``.
     """
-    stored = store_models(spark, data_dir, root)
+    stored, counted = store_models(spark, data_dir, root)
     for view in ("stg_green", "stg_yellow", "stg_for_hire"):
         stored[view].createOrReplaceTempView(view)
-    quality_report(stored).write.mode("overwrite").parquet(f"{root}/quality_report")
+    quality_report(stored, counted).write.mode("overwrite").parquet(f"{root}/quality_report")
     return stored["monthly_zone_revenue"]
 
 
@@ -217,7 +262,7 @@ def check_fact_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_report(store_models(spark, data_dir, run_folder(spark, "quality")))
+    return quality_report(*store_models(spark, data_dir, run_folder(spark, "quality")))
 
 
 def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:

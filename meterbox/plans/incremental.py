@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.operators import merges
+from meterbox.operators.monthly import MonthlyTable, months_in
 from meterbox.operators.quality import enforce_contract
 from meterbox.operators.writers import table_exists
 from meterbox.plans.landing import months_between
@@ -83,20 +84,20 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         (amount("new") - amount("old")).cast("decimal(38,3)").alias("revenue_gap")).where("rebuilt_trips > 0")
 
 
-def upsert(spark: SparkSession, batch: DataFrame, table: str, root: str,
-           key: str | list[str] = FACT_KEY) -> DataFrame:
-    """Merge ``batch`` into catalog table ``table`` by key: replace matches, insert the rest.
+def fact_table(spark: SparkSession, path: str) -> MonthlyTable:
+    """The trip fact stored by pickup month."""
+    return MonthlyTable(spark, path, struct_of(FACT_CONTRACT), "pickup_datetime")
 
-    The merged rows are written to a new folder under ``root`` and the table
-    is repointed there, so readers never see a half-written table.
+
+def upsert(table: MonthlyTable, batch: DataFrame, key: str | list[str] = FACT_KEY) -> DataFrame:
+    """Merge ``batch`` into a stored table by key: replace matches, insert the rest.
+
+    Rows that share a key must share their month. Only the batch's months are rewritten.
     """
-    current = spark.table(table)
-    merged = merges.merge_upsert(batch, current, key)
-    new_path = f"{root}/{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(new_path)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_path}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    batch = checkpointed(batch)
+    months = months_in(batch, table.ts)
+    table.replace(merges.merge_upsert(batch, table.read(months), key), months)
+    return table.read()
 
 
 def append_with_new_columns(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:

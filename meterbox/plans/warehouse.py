@@ -35,7 +35,7 @@ DEDUP_KEYS = ["vendor_id", "service_type", "pickup_location_id", "pickup_datetim
 
 
 def _stage(raw: DataFrame, pickup: str, dropoff: str, extra: list[tuple[str, str]],
-           period: tuple | None, safe: dict[str, bool] | None = None) -> DataFrame:
+           period: tuple | None, safe: dict[str, bool] | None = None, with_file: bool = False) -> DataFrame:
     raw = drop_null_keys(raw, "VendorID")
     if period is not None:
         raw = sample_period(raw, pickup, *period)
@@ -47,19 +47,22 @@ def _stage(raw: DataFrame, pickup: str, dropoff: str, extra: list[tuple[str, str
             spec.append((safe_cast(source, dtype, safe[name]), name, dtype))
         else:
             spec.append((source, name, dtype))
-    return conform(raw, spec)
+    return conform(raw, spec + [("source_file", "source_file", "string")] * with_file)
 
 
-def stage_yellow(raw: DataFrame, period: tuple | None = None) -> DataFrame:
+def stage_yellow(raw: DataFrame, period: tuple | None = None, with_file: bool = False) -> DataFrame:
     """Staged yellow trips: rows with a vendor, canonical names, strict types.
 
+    ``with_file`` adds the name of the file that brought a row.
+
     ``period`` is an optional half-open pickup window ``(start, end)`` for
     development runs; it is applied before anything else so it reaches the scan.
     """
-    return _stage(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", [], period)
+    return _stage(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", [], period, with_file=with_file)
 
 
-def stage_green(raw: DataFrame, period: tuple | None = None, strict: bool = True) -> DataFrame:
+def stage_green(raw: DataFrame, period: tuple | None = None, strict: bool = True,
+                with_file: bool = False) -> DataFrame:
     """Staged green trips: as yellow, keeping trip type and e-hail fee.
 
     Rate code, payment type and trip type go through :func:`safe_cast`:
@@ -68,7 +71,7 @@ def stage_green(raw: DataFrame, period: tuple | None = None, strict: bool = True
     """
     return _stage(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime",
                   [("trip_type", "int"), ("ehail_fee", "decimal(18,3)")], period,
-                  {"rate_code_id": strict, "payment_type": strict, "trip_type": strict})
+                  {"rate_code_id": strict, "payment_type": strict, "trip_type": strict}, with_file)
 
 
 def as_green_trips(green: DataFrame) -> DataFrame:
@@ -93,27 +96,35 @@ def all_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return as_green_trips(green).unionByName(as_yellow_trips(yellow))
 
 
+def label_payments(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Trips with the label of their payment code; NULL reads 0, unknown codes read 'Unknown'."""
+    return lookup_with_default(trips, payments, "payment_type", "payment_type", "description",
+                               "payment_type_description", 0, UNKNOWN_PAYMENT)
+
+
+def collapse_trips(labelled: DataFrame, payments: DataFrame, keys: list[str] = DEDUP_KEYS,
+                   encode_strings: bool = True) -> DataFrame:
+    """One row per ``keys``, every other column of a trip taking its own minimum."""
+    others = [c for c in CLEAN_COLUMNS if c not in keys and c != "trip_id"]
+    labels = payments.select(F.col("description").alias("label")).unionByName(
+        payments.sparkSession.createDataFrame([(UNKNOWN_PAYMENT,)], "label string"))
+    return collapse_duplicates(labelled, keys, others, encode_strings, {"payment_type_description": labels})
+
+
+def with_trip_id(trips: DataFrame) -> DataFrame:
+    """Deduplicated trips with a surrogate ``trip_id`` hashed from the columns that tell them apart."""
+    return trips.withColumn("trip_id", surrogate_key(
+        "vendor_id", "pickup_datetime", "pickup_location_id", "service_type")).select(*CLEAN_COLUMNS)
+
+
 def clean_trips(trips: DataFrame, payments: DataFrame, encode_strings: bool = True) -> DataFrame:
     """Deduplicated trips with payment labels and a surrogate ``trip_id``.
 
-    Payment codes are labelled first (NULL reads 0, unknown codes read
-    'Unknown'); then rows collapse per vendor, service, pickup zone and pickup
-    time, every other column taking its own minimum. The key is hashed once,
-    after grouping. ``encode_strings=False`` suits plans that never read the
-    flag or label columns (see :func:`collapse_duplicates`).
+    Payments are labelled first; then rows collapse per vendor, service, pickup zone and
+    pickup time. The key is hashed once, after grouping. ``encode_strings=False`` suits
+    plans that never read the flag or label columns (see :func:`collapse_duplicates`).
     """
-    labelled = lookup_with_default(trips, payments, "payment_type", "payment_type",
-                                   "description", "payment_type_description", 0,
-                                   UNKNOWN_PAYMENT)
-    others = [c for c in CLEAN_COLUMNS if c not in DEDUP_KEYS and c != "trip_id"]
-    labels = payments.select(F.col("description").alias("label")).unionByName(
-        payments.sparkSession.createDataFrame([(UNKNOWN_PAYMENT,)], "label string"))
-    grouped = collapse_duplicates(labelled, DEDUP_KEYS, others, encode_strings,
-                                  {"payment_type_description": labels})
-    with_id = grouped.withColumn(
-        "trip_id", surrogate_key("vendor_id", "pickup_datetime", "pickup_location_id",
-                                 "service_type"))
-    return with_id.select(*CLEAN_COLUMNS)
+    return with_trip_id(collapse_trips(label_payments(trips, payments), payments, encode_strings=encode_strings))
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:

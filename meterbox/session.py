@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # A repeated key of a JSON object counts with its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings fixed when the session starts; they only apply to sessions built here.

@@ -1,8 +1,7 @@
-"""JSON documents: whole-file readers and per-element parsing of a nested array.
+"""JSON documents: whole-file readers, and the elements of an array inside each body.
 
-Array elements are parsed as ``map<string,string>`` rather than a struct, so
-an absent key (not in the map) stays distinguishable from a JSON null (in
-the map with a NULL value). Non-string JSON values keep their JSON text.
+A body is parsed once, as a variant. An element's fields stay variants in a map, so an
+absent key (not in the map) differs from a JSON null (in the map, NULL once it is text).
 """
 
 from __future__ import annotations
@@ -21,32 +20,32 @@ def read_json_document(spark: SparkSession, paths, schema: str | None = None) ->
     return reader.json(paths)
 
 
-def parsed_ok(body: Column, field: str) -> Column:
-    """Whether the body is a JSON object whose ``field`` is an array."""
-    member = F.try_variant_get(F.try_parse_json(body), f"$.{field}", "variant")
-    return F.coalesce(F.schema_of_variant(member).startswith("ARRAY"), F.lit(False))
+def array_of_body(body: Column | str, field: str) -> Column:
+    """The elements of the ``field`` array of a JSON object; NULL for any other body.
 
-
-def json_records(docs: DataFrame, body: str, field: str, keep: list[str]) -> DataFrame:
-    """One row per element of the ``field`` array of each parseable body.
-
-    Adds ``item_index`` (0-based position) and ``record``, the element as a
-    map of its keys to their JSON text; an element that is not an object has
-    no keys. Bodies that are not an object with that array yield no rows;
-    :func:`unparseable` lists them.
+    The whole body must be one valid object. Parsing ends after the first value, so the
+    body is put before a checksum of itself, which is missed if anything else ends it.
     """
-    parsed = docs.withColumn("__doc", F.from_json(F.col(body), f"struct<{field}: array<string>>"))
-    items = parsed.select(*keep, F.posexplode(f"__doc.{field}").alias("item_index", "__item"))
-    record = F.coalesce(F.from_json("__item", "map<string,string>"), F.create_map().cast("map<string,string>"))
-    return items.withColumn("record", record).drop("__item")
+    body = F.col(body) if isinstance(body, str) else body
+    checksum = F.xxhash64(body).cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":"'), checksum, F.lit('"}')))
+    whole = F.try_variant_get(parsed, "$.end", "string") == checksum
+    return F.when(whole, F.try_variant_get(parsed, f"$.body.{field}", "array<variant>"))
 
 
-def unparseable(docs: DataFrame, body: str, field: str) -> DataFrame:
-    """Bodies that are not a JSON object holding a ``field`` array (the quarantine)."""
-    return docs.filter(~parsed_ok(F.col(body), field))
+def json_records(parsed: DataFrame, items: str, keep: list[str]) -> DataFrame:
+    """One row per element of the variant array ``items``.
+
+    Adds ``item_index`` (0-based position), ``is_object``, and ``record``, the element as a
+    map of its keys to their values; an element that is not an object has no keys.
+    """
+    elements = parsed.select(*keep, F.posexplode(items).alias("item_index", "element"))
+    record = F.try_variant_get("element", "$", "map<string,variant>")
+    return elements.select(*keep, "item_index", record.isNotNull().alias("is_object"), F.coalesce(
+        record, F.create_map().cast("map<string,variant>")).alias("record"))
 
 
 def pick_field(record: str | Column, key: str, default: str = ABSENT) -> Column:
     """A record's value for ``key``: ``default`` when the key is absent, NULL when null."""
     rec = F.col(record) if isinstance(record, str) else record
-    return F.when(F.map_contains_key(rec, F.lit(key)), rec[key]).otherwise(F.lit(default))
+    return F.when(F.map_contains_key(rec, F.lit(key)), rec[key].cast("string")).otherwise(F.lit(default))

@@ -62,9 +62,9 @@ def test_times_and_whole_numbers(spark):
 
 def test_mixed_arrays_keep_their_products(spark):
     docs = spark.createDataFrame([(1, '{"products": [{"brand": "D", "price": 1.50}, 5, null]}')], "doc_id long, body string")
-    rows = documents.json_records(docs, "body", "products", ["doc_id"]).orderBy("item_index").collect()
-    assert [r.record for r in rows] == [{"brand": "D", "price": "1.50"}, {}, {}] or (
-        [set(r.record) for r in rows] == [{"brand", "price"}, set(), set()])
+    parsed = docs.withColumn("items", documents.array_of_body("body", "products"))
+    rows = documents.json_records(parsed, "items", ["doc_id"]).orderBy("item_index").collect()
+    assert [set(r.record) for r in rows] == [{"brand", "price"}, set(), set()]
 
 
 def test_columns_match_in_any_case(spark):

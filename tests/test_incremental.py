@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from meterbox.operators.merges import load_incremental, merge_upsert
+from meterbox.operators.monthly import months_in
 from meterbox.plans import export, incremental
 from meterbox.plans.warehouse import build_fact
 from tests.compare import assert_same_rows, duck
@@ -55,15 +56,18 @@ def test_drift_of_a_stored_fact(spark):
     assert all(tuple(r)[3:] == (0, 0, 0) for r in incremental.fact_drift(make(rebuilt), make(rebuilt)).collect())
 
 
-def test_upsert_repoints_table(spark, sf001, scratch_dir):
+def test_upsert_rewrites_only_the_months_of_the_batch(spark, sf001, scratch_dir):
+    table = incremental.fact_table(spark, f"{scratch_dir}/fact")
     target = build_fact(spark, sf001, source_files=incremental.file_months("2019-01", "2020-06"))
-    target.write.parquet(f"{scratch_dir}/initial")
-    name = incremental.unique_table_name("fact")
-    incremental.register_table(spark, name, f"{scratch_dir}/initial")
+    assert incremental.upsert(table, target).exceptAll(target).count() == 0
+    before = table.versions()
     batch = build_fact(spark, sf001, source_files=incremental.file_months("2020-01", "2020-12"))
-    merged = incremental.upsert(spark, batch, name, scratch_dir)
-    assert merged.select("trip_id").distinct().count() == merged.count()
-    assert batch.exceptAll(merged.select(*batch.columns)).count() == 0
+    merged = incremental.upsert(table, batch)
+    expected = merge_upsert(batch, target, "trip_id")
+    assert merged.count() == expected.count() and merged.exceptAll(expected).count() == 0
+    after, touched = table.versions(), months_in(batch, "pickup_datetime")
+    assert 0 < len(set(before) - set(touched))
+    assert {m for m in after if after[m] != before.get(m)} == set(touched)
 
 
 def test_new_columns_read_null_for_old_rows(spark, scratch_dir):

@@ -38,6 +38,22 @@ def test_report_has_all_declared_tests(models):
     assert by_name["not_null__trip_fact__trip_id"]["status"] == "pass"
 
 
+def test_failures_counted_while_writing_equal_scans(spark, odd, scratch_dir):
+    stored, counted = checks.store_models(spark, odd, scratch_dir)
+    assert len(counted) == 21 and any(counted.values())
+    report = checks.quality_report(stored, counted)
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, checks.quality_report(stored).collect()))
+    # The stored fact is read for its key and for its zones; the tests of its rows need no scan.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [trip_id") == 2
+
+
+def test_report_of_an_empty_fact_has_all_tests(spark, sf0001, models):
+    empty = checks.models_over(spark, sf0001, models["trip_fact"].limit(0))
+    report = checks.quality_report(empty).collect()
+    assert len({r["test_name"] for r in report}) == len(report) == 36
+
+
 def test_not_null_counts_match_direct_counts(models):
     report = {(r["model"], r["column"]): r["failures"]
               for r in checks.not_null_report(models).collect()}
