@@ -114,7 +114,8 @@ def read_landed(spark: SparkSession, feed: str, path: str) -> DataFrame:
 def _merge_into_landed(spark: SparkSession, feed: str, batch: DataFrame, target_path: str,
                        replay: bool) -> DataFrame:
     target = ensure_table(spark, target_path, stored_landed_schema(feed))
-    rows = with_pickup_month(feed, batch)
+    # Stored once: its months, its earliest files and its new rows are all read from here.
+    rows = checkpointed(with_pickup_month(feed, batch))
     pruned = prune_to_days(target, rows, LANDED_PARTITION)
     if replay:
         rows = keep_earliest_file(rows, "unique_row_id")
@@ -190,12 +191,13 @@ def merge_daily(spark: SparkSession, feed: str, raw: DataFrame, root: str) -> tu
     """
     schema = struct_of(daily_columns(feed))
     monthly_path, target_path = f"{root}/monthly", f"{root}/by_day"
-    rows = fingerprint_daily(feed, raw).withColumn("month_table", month_table("filename"))
+    table_of = lambda name: F.coalesce(month_table(name), F.lit("no_file")).alias("month_table")
+    rows = fingerprint_daily(feed, raw).select("*", table_of("filename"))
     (by_partition_value(rows, "month_table")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month_table").parquet(monthly_path))
     # The comparison holds for every name; Spark only prunes by a side that has one.
-    tables = raw.select(month_table("source_file").alias("month_table")).where("month_table >= ''").distinct()
+    tables = raw.select(table_of("source_file")).where("month_table >= ''").distinct()
     batch = (spark.read.schema(rows.schema).parquet(monthly_path)
              .join(broadcast_if_small(tables), "month_table", "left_semi").select(*schema.fieldNames()))
     target = ensure_table(spark, target_path, schema)
