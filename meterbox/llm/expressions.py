@@ -23,3 +23,13 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     """
     return docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"),
                        F.xxhash64("text").alias("row_key"))
+
+
+def near_sample(count: Column | int, sample: int) -> Column:
+    """Whether a row is among those from which the `sample` rows of smallest id hash are taken.
+
+    Hashes are spread evenly, so of `count` rows little more than the sample is left,
+    whatever their number and that of the tasks. The surplus makes up for chance.
+    """
+    place = (F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5) * count
+    return place <= 1.2 * sample + 400

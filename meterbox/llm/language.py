@@ -17,12 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterbox.llm.expressions import near_sample
 from meterbox.session import table_path
 
 PROFILE_SIZE = 300
 #: Labelled documents to learn from, at most, of each language.
 SAMPLE_DOCUMENTS = 500
-PARTS = 16
 UNDETERMINED = "und"
 #: Below this score a text resembles no known language.
 MIN_SCORE = 0.1
@@ -81,23 +81,22 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Profi
     """Profiles of every language in `labelled` (`doc_id`, `text`, `lang`).
 
     At most `sample` documents of each language are used, chosen by a hash of their
-    ids; rows without an id, text or language are left out.
+    ids; rows without an id, text or language are left out. Repeated rows count each.
     """
     usable = labelled.where("doc_id is not null and text is not null and lang is not null")
 
-    def first(rows: DataFrame, *group: str) -> DataFrame:
-        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
-        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
-
-    # Chosen in parts first, so that the last step sees at most PARTS * sample ids of a language.
-    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)).alias("part")
-    in_parts = first(usable.select("doc_id", "lang", part), "lang", "part")
-    chosen = first(in_parts, "lang").select("doc_id").distinct()
+    # Most ids are set aside by their hash alone, so that no task orders all ids of a language.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    near = (usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang")
+            .where(near_sample(F.col("size"), sample)))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = near.withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= sample).select("doc_id").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for language, texts in batch.groupby("lang")["text"]:
-                codes, counts = ngram_counts(" ".join(texts))
+            for language, text in zip(batch["lang"], batch["text"]):
+                codes, counts = ngram_counts(text)
                 yield pd.DataFrame({"lang": language, "code": codes, "n": counts})
 
     # At most `sample` ids of each language are sent, and no text is shuffled.

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbox.llm.expressions import bind
+from meterbox.llm.expressions import bind, near_sample
 from meterbox.session import checkpointed, table_path
 
 BLANKS = " \t\n\x0b\f\r"
@@ -190,7 +190,9 @@ def verdict(rules: list[Rule]) -> Column:
 def labelled_sample(statistics: DataFrame, labels: DataFrame, sample: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and poor marks of at most `sample` labelled documents, by a hash of their ids."""
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = (statistics.join(marks, "doc_id").select("doc_id", *FEATURES, "quality")
+    labelled = checkpointed(statistics.join(marks, "doc_id").select("doc_id", *FEATURES, "quality"))
+    # Each task sends the driver its first rows, so most are set aside by their hash before.
+    rows = (labelled.where(near_sample(labelled.count(), sample))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect())
     table = np.array([[float(r[f]) for f in FEATURES] for r in rows]).reshape(len(rows), len(FEATURES))
     return table, np.array([r.quality == 0 for r in rows], bool)

@@ -6,11 +6,12 @@ import collections
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 
 import corpus_pipeline
-from meterbox.llm import language, personal_data, quality_rules, web_archive
+from meterbox.llm import expressions, language, personal_data, quality_rules, web_archive
 
 WORDS = {"xx": ["lorem", "dolor", "amet", "ipsum"], "yy": ["schwungt", "kraftz", "wechkt", "zugng"]}
 
@@ -35,6 +36,47 @@ def test_held_out_languages(make_docs):
     assert language.learn_profiles(make_docs([])).classify("lorem") == ("und", 0.0)
 
 
+def test_held_out_documents_are_not_learned_from(make_docs):
+    rows = [(i, "text", "en", None) for i in [*range(-20, 300), 10**12]] + [(None, "text", "en", None), (7, "text", "en", None)]
+    training, held_out = language.training_rows(make_docs(rows))
+    out = lambda i: i is not None and zlib.crc32(str(i).encode()) % 4 == 2
+    assert sorted(r.doc_id or 0 for r in training.collect()) == sorted(i or 0 for i, *_ in rows if not out(i))
+    marked = make_docs(rows).select("doc_id", held_out.alias("out")).collect()
+    assert all(r.out == out(r.doc_id) for r in marked) and any(r.out for r in marked)
+
+
+def slow_profile(texts: list[str]) -> list[str]:
+    """N-grams of one to three characters by falling frequency, ties by code points."""
+    counts = collections.Counter()
+    for text in texts:
+        spaced = re.sub(r"[^a-z]+", " ", f" {text.lower()} ")
+        counts.update(spaced[i:i + n] for n in (1, 2, 3) for i in range(len(spaced) - n + 1))
+    # Codes hold 21 bits a letter, so shorter n-grams come first among equals.
+    ordered = sorted((g for g in counts if g != " "), key=lambda g: (-counts[g], len(g), g))
+    return ordered[:language.PROFILE_SIZE]
+
+
+def test_out_of_place_distances_match_brute_force(make_docs):
+    rows = invented_prose(60)
+    known = [r for r in rows[:40] if r[2] == "xx"] + [r for r in rows[:40] if r[2] == "yy"]
+    profiles = language.learn_profiles(make_docs(known))
+    learned = {lang: slow_profile([t for _, t, l, _ in known if l == lang]) for lang in ("xx", "yy")}
+    for _, text, *_ in [*rows[40:], (0, "amet kraftz", None, None), (0, "q", None, None)]:
+        own = slow_profile([text])
+        sums = {lang: sum(abs(i - grams.index(g)) if g in grams else language.PROFILE_SIZE for i, g in enumerate(own))
+                for lang, grams in learned.items()}
+        found, score = profiles.classify(text)
+        assert found == min(sums, key=lambda lang: (sums[lang], lang))
+        assert abs(score - (1 - sums[found] / (language.PROFILE_SIZE * len(own)))) < 1e-12
+
+
+def test_samples_leave_little_to_order(spark):
+    ids = spark.range(100_000).withColumnRenamed("id", "doc_id").repartition(50)
+    for sample in (10, 500, 5000, 200_000):
+        left = ids.where(expressions.near_sample(100_000, sample)).count()
+        assert min(sample, 100_000) <= left <= 1.3 * sample + 500
+
+
 def test_long_texts_are_counted_whole(monkeypatch):
     text = " ".join(t for _, t, *_ in invented_prose(50))
     whole = language.ngram_counts(text)
@@ -134,6 +176,18 @@ def test_rules_separate_held_out_rows(make_docs, spark):
         (1, True), (2, False), (None, True)}
 
 
+def test_learned_rules_decide_alike_as_spark_expressions(spark):
+    values = np.random.default_rng(9)
+    rows = values.integers(0, 12, (400, len(quality_rules.FEATURES))).astype(float)
+    poor = (rows[:, 1] > 8) | (rows[:, 3] <= 2) & (rows[:, 5] > 5)
+    rules = quality_rules.learn_rules(rows, poor)
+    assert len(rules) > 1
+    covered = np.any([quality_rules.covers(rule, rows) for rule in rules], axis=0)
+    table = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(rows)], ["i", *quality_rules.FEATURES])
+    kept = {r.i for r in table.where(quality_rules.verdict(rules)).collect()}
+    assert kept == set(np.flatnonzero(~covered).tolist())
+
+
 def test_archives_round_trip(spark, scratch_dir):
     boundary = "x" * 50 + "\r\n\r\nWARC/1.1\r\n" * 9 + "é" * 200
     rows = [(1, "http://a b", boundary), (2, None, boundary), (3, "u", None), (4, "u", ""), (5, "v", "é" * 70_000),
