@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import functools
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.llm import word_bpe
@@ -31,7 +32,10 @@ from meterbox.session import table_path
 NEVER = sys.maxsize
 TOKEN = -1  # the trie's key for the token that ends at a node
 UNUSED = -2  # stands for a token after which no other can grow
-MAX_STATES = 200_000
+#: Reading states and words kept by a Python process, some hundred bytes each.
+MAX_STATES = 60_000
+MAX_WORDS = 100_000
+OUTPUT_ROWS = 500
 
 
 class TokenAutomaton:
@@ -55,7 +59,7 @@ class TokenAutomaton:
                 self.left[merged], self.right[merged], self.added[merged] = left, right, rank
                 self.add_to_trie(spelled[merged], merged)
         self.start_reading()
-        self.by_word = word_bpe.WordCache(self.encode_word)
+        self.by_word = word_bpe.WordCache(self.encode_word, MAX_WORDS)
 
     def start_reading(self) -> None:
         """Empty reading tables, with one state before the first symbol."""
@@ -149,29 +153,28 @@ def automaton(path: str) -> TokenAutomaton:
     return TokenAutomaton(word_bpe.load(path))
 
 
-def encode_texts(text: Column | str, tokenizer_file: str | None = None) -> Column:
-    """A struct of each text's `token_ids` and of the text `decoded` from them.
+def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """`doc_id`, the packed `token_ids` of each whole text, and the `decoded` text.
 
-    Ids are packed as little-endian unsigned 32-bit integers. Null and empty texts give
-    empty values. `tokenizer_file` must be readable on every executor.
+    Ids are packed as little-endian unsigned 32-bit integers. One row per row of `docs`;
+    repeated rows stay, a null text counts as empty. `tokenizer_file` must be readable on
+    every executor.
     """
     path = tokenizer_file or word_bpe.default_tokenizer_file()
 
-    @F.pandas_udf("token_ids binary, decoded string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = automaton(path)
-        packed = [codec.encode(t) if t else b"" for t in texts]
-        return pd.DataFrame({"token_ids": packed, "decoded": [codec.decode(ids) for ids in packed]})
-
-    return encode.asNondeterministic()(text)
-
-
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """`doc_id`, the packed `token_ids` of each whole text, and the `decoded` text.
-
-    One row per row of `docs`; repeated rows stay, a null text counts as empty.
-    """
-    return docs.select("doc_id", encode_texts("text", tokenizer_file).alias("codes")).select("doc_id", "codes.*")
+        for batch in batches:
+            # Decoded texts are longer than the originals, so few are held at a time.
+            for start in range(0, len(batch), OUTPUT_ROWS):
+                part = batch.slice(start, OUTPUT_ROWS)
+                packed = [codec.encode(t) if t else b"" for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(packed, pa.binary()), pa.array(map(codec.decode, packed), pa.string())],
+                    ["doc_id", "token_ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids binary, decoded string")
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
