@@ -33,8 +33,8 @@ NEVER = sys.maxsize
 TOKEN = -1  # the trie's key for the token that ends at a node
 UNUSED = -2  # stands for a token after which no other can grow
 #: Reading states and words kept by a Python process, some hundred bytes each.
-MAX_STATES = 60_000
-MAX_WORDS = 100_000
+MAX_STATES = 200_000
+MAX_WORDS = 300_000
 OUTPUT_ROWS = 500
 
 
