@@ -1,15 +1,20 @@
 """Near-duplicate vectors by cross-polytope hashing.
 
-A vector is turned by fast Hadamard rotations with random signs; the axis it then
-lies closest to, and on which side, is its hash. Two hashes make a bucket of a
-table. A vector is a member of its own bucket in each table and also visits the
+A vector is turned by fast Hadamard rotations with random signs; of some axes, the one
+it then lies closest to, and on which side, is its hash. A few hashes make a bucket of
+a table. A vector is a member of its own bucket in each table and also visits the
 buckets next in line, where one hash takes the second closest axis. Vectors that
 meet where at least one is a member are compared by their exact cosine.
+
+The number of buckets grows with the rows, so that a bucket holds about as many of them
+at every size. Finer buckets part more of the near vectors; more tables make up for it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,11 +27,11 @@ from meterbox.llm.clusters import (
 from meterbox.session import checkpointed, table_path
 
 MIN_COSINE = 0.9
-TABLES = 6
-HASHES = 2
+RECALL = 0.98
 ROTATIONS = 3
-PROBES = 1 + HASHES  # a vector's own bucket, then one for each hash changed
 SEED = 7
+BUCKET_MEMBERS = 256
+TRIAL_PAIRS = 4096
 BLOCK_ROWS = 1024
 GROUP_ROWS = 4096
 TILE = 512
@@ -47,31 +52,71 @@ def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def buckets(vectors: np.ndarray, tables: int) -> np.ndarray:
-    """Bucket numbers, `PROBES` for each table, of rows of unit length."""
-    size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+class Hashing(NamedTuple):
+    """Each of the `tables` takes `hashes` hashes, which choose among `axes` axes."""
+    tables: int
+    hashes: int
+    axes: int
+
+    @property
+    def probes(self) -> int:
+        """Buckets of a vector in each table: its own, then one for each hash changed."""
+        return 1 + self.hashes
+
+
+def padded_size(length: int) -> int:
+    """The power of two, 2 or more, that rotations of vectors of this length need."""
+    return 1 << max(1, (length - 1).bit_length())
+
+
+def buckets(vectors: np.ndarray, hashing: Hashing) -> np.ndarray:
+    """Bucket numbers, `probes` for each table, of rows of unit length."""
+    size = padded_size(vectors.shape[1])
     padded = np.zeros((len(vectors), size))
     padded[:, :vectors.shape[1]] = vectors
     random = np.random.default_rng(SEED)
     found = []
-    for _ in range(tables):
+    for _ in range(hashing.tables):
         first, second = [], []
-        for _ in range(HASHES):
-            turned = rotate(padded, random.choice([-1.0, 1.0], (ROTATIONS, size)))
+        for _ in range(hashing.hashes):
+            turned = rotate(padded, random.choice([-1.0, 1.0], (ROTATIONS, size)))[:, :hashing.axes]
             order = np.argpartition(-abs(turned), 1, axis=1)[:, :2]
             values = np.take_along_axis(turned, order, axis=1)
             ahead = np.argmax(abs(values), axis=1)[:, None]
             for axes, take in ((first, ahead), (second, 1 - ahead)):
                 side = np.take_along_axis(values, take, axis=1)[:, 0] < 0
                 axes.append(np.take_along_axis(order, take, axis=1)[:, 0] * 2 + side)
-        for changed in range(-1, HASHES):
+        for changed in range(-1, hashing.hashes):
             bucket = np.zeros(len(vectors), np.int64)
-            for i in range(HASHES):
-                bucket = bucket * 2 * size + (second[i] if i == changed else first[i])
+            for i in range(hashing.hashes):
+                bucket = bucket * 2 * hashing.axes + (second[i] if i == changed else first[i])
             found.append(bucket)
     return np.stack(found, axis=1)
 
 
+def share_that_meets(length: int, min_cosine: float, hashing: Hashing) -> float:
+    """Share of random pairs at exactly `min_cosine` that meet in a table, by trial."""
+    random = np.random.default_rng(SEED)
+    a, b = random.normal(size=(2, TRIAL_PAIRS, max(2, length)))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    near = min_cosine * a + math.sqrt(max(0.0, 1 - min_cosine ** 2)) * b
+    a, b = (buckets(x, hashing).reshape(TRIAL_PAIRS, hashing.tables, -1) for x in (a, near))
+    return ((a[:, :, :1] == b).any(axis=2) | (b[:, :, :1] == a).any(axis=2)).mean()
+
+
+def choose_hashing(rows: int, length: int, min_cosine: float, tables: int | None = None) -> Hashing:
+    """Hashes for about `BUCKET_MEMBERS` rows a bucket, and tables for a recall of `RECALL`."""
+    bits = max(2, math.ceil(math.log2(max(1, rows) / BUCKET_MEMBERS)))
+    hashes = math.ceil(bits / math.log2(2 * padded_size(length)))
+    hashing = Hashing(4, hashes, 1 << max(1, math.ceil(bits / hashes) - 1))
+    if tables is None:
+        meets = min(max(share_that_meets(length, min_cosine, hashing), 1 / TRIAL_PAIRS), 1 - 1 / TRIAL_PAIRS)
+        tables = math.ceil(math.log(1 - RECALL) / math.log(1 - meets))
+    return hashing._replace(tables=tables)
+
+
 def unit_rows(values: pd.Series) -> np.ndarray:
     """Rows of unit length in double precision; shorter vectors are filled up with zeros."""
     rows = np.zeros((len(values), max(map(len, values), default=1)))
@@ -81,13 +126,13 @@ def unit_rows(values: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def hash_vectors(vector: Column | str, tables: int) -> Column:
-    """The buckets of each vector, `PROBES` for each table."""
+def hash_vectors(vector: Column | str, hashing: Hashing) -> Column:
+    """The buckets of each vector, `probes` for each table."""
     @F.pandas_udf("array<long>")
     def compute(values: pd.Series) -> pd.Series:
         result = pd.Series([None] * len(values), dtype=object)
         for _, same in values.groupby(values.map(len)):
-            for at, found in zip(same.index, buckets(unit_rows(same), tables)):
+            for at, found in zip(same.index, buckets(unit_rows(same), hashing)):
                 result[at] = found
         return result
 
@@ -95,19 +140,19 @@ def hash_vectors(vector: Column | str, tables: int) -> Column:
 
 
 def met_before(keys: np.ndarray, a: np.ndarray, b: np.ndarray, table: np.ndarray,
-               own: np.ndarray) -> np.ndarray:
+               own: np.ndarray, probes: int) -> np.ndarray:
     """Whether pairs already met in an earlier table, or in a lower bucket of this one."""
     before = np.zeros(len(a), bool)
-    for t in range(keys.shape[1] // PROBES):
-        at = slice(t * PROBES, (t + 1) * PROBES)
+    for t in range(keys.shape[1] // probes):
+        at = slice(t * probes, (t + 1) * probes)
         for x, y in ((a, b), (b, a)):
-            home = keys[x, t * PROBES]
+            home = keys[x, t * probes]
             visited = (keys[y, at] == home[:, None]).any(axis=1)
             before |= visited & ((t < table) | (t == table) & (home < own))
     return before
 
 
-def compare_groups(groups: DataFrame, min_cosine: float) -> DataFrame:
+def compare_groups(groups: DataFrame, min_cosine: float, probes: int) -> DataFrame:
     """For each vector of a group the `weight` of its links found there, and a connected `mate`."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in whole_groups(batches, GROUP, BLOCK_ROWS):
@@ -126,7 +171,7 @@ def compare_groups(groups: DataFrame, min_cosine: float) -> DataFrame:
                 fresh = ((a < b) & (group[a] == group[b]) & (member[a] | member[b])
                          & ((low[a] == high[a]) | (part[a] != part[b])))
                 a, b = a[fresh], b[fresh]
-                new = ~met_before(keys, a, b, table[a], own[a])
+                new = ~met_before(keys, a, b, table[a], own[a], probes)
                 a, b = at[a[new]], at[b[new]]
                 np.add.at(weight, a, copies_of[b])
                 np.add.at(weight, b, copies_of[a])
@@ -138,14 +183,16 @@ def compare_groups(groups: DataFrame, min_cosine: float) -> DataFrame:
     return side_by_side(groups, GROUP).mapInPandas(compare, "node long, mate long, weight long")
 
 
-def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, tables: int = TABLES) -> DataFrame:
+def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE,
+                 tables: int | None = None) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` for each row (`vec_id`, `embedding`).
 
     Vectors are linked where their cosine is `min_cosine` or more; `n_links` counts the
     other rows linked directly. `component_id` is the smallest `vec_id` that links reach
     and `kept` marks the rows that have it. Null and zero vectors, and those holding null
     or infinite values or NaN, link with nothing and stand alone. Repeated rows are
-    copies linked with each other. More `tables` find more of the links.
+    copies linked with each other. More `tables` find more of the links; by default there
+    are enough for `RECALL` of those at exactly `min_cosine`, and nearly all closer ones.
     """
     number = F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -153,14 +200,16 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, tables: int =
     members = rows.select(F.col("vec_id").alias("id"), usable.alias("usable"),
                           F.xxhash64("embedding").alias("node"), F.col("embedding").alias("vector"))
     distinct = members.where("usable").groupBy("node", "vector").agg(F.count("*").alias("copies"))
-    hashed = checkpointed(distinct.withColumn("keys", hash_vectors("vector", tables)))
+    count, length = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    hashing = choose_hashing(count, max(1, length or 0), min_cosine, tables)
+    hashed = checkpointed(distinct.withColumn("keys", hash_vectors("vector", hashing)))
 
     met = hashed.select("node", F.size("vector").alias("size"), F.posexplode("keys").alias("slot", "bucket"))
-    table = F.floor(F.col("slot") / PROBES).cast("long")
-    met = met.select("node", "bucket", table.alias("table"), (F.col("slot") % PROBES == 0).alias("member"),
+    table = F.floor(F.col("slot") / hashing.probes).cast("long")
+    met = met.select("node", "bucket", table.alias("table"), (F.col("slot") % hashing.probes == 0).alias("member"),
                      F.xxhash64("size", table, "bucket").alias("key"))
     groups = split_groups(met, "key", "node", GROUP_ROWS).join(hashed, "node")
-    found = checkpointed(compare_groups(groups, min_cosine))
+    found = checkpointed(compare_groups(groups, min_cosine, hashing.probes))
 
     links = found.groupBy("node").agg(F.sum("weight").alias("others"))
     counted = hashed.select("node", "copies").join(links, "node", "left").select(

@@ -152,3 +152,26 @@ def test_vectors(spark):
     assert [found[i].component_id for i in range(len(rows))] == list(lowest.values())
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_buckets_grow_with_the_rows():
+    met, shares = [], []
+    for rows in (10_000, 50_000, 1_000_000, 1_000_000_000):
+        hashing = vectors.choose_hashing(rows, 64, 0.9)
+        met.append(rows / (2 * hashing.axes) ** hashing.hashes)
+        shares.append(1 - (1 - vectors.share_that_meets(64, 0.9, hashing)) ** hashing.tables)
+    assert max(met) <= vectors.BUCKET_MEMBERS and min(shares) > 0.95
+
+
+def test_default_tables_find_near_vectors(spark):
+    # Made-up vectors: pairs at a cosine of exactly 0.905, all others far apart.
+    random_values = np.random.default_rng(8)
+    base, other = random_values.normal(size=(2, 3000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    other -= (base * other).sum(axis=1, keepdims=True) * base
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.905 * base + np.sqrt(1 - 0.905 ** 2) * other
+    rows = [(i, v.tolist()) for i, v in enumerate([*base, *near])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert all(r.n_links <= 1 and r.component_id in (r.vec_id, r.vec_id - 3000) for r in found)
+    assert sum(r.n_links for r in found) >= 0.96 * len(rows)
