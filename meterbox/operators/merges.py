@@ -7,7 +7,7 @@ NULL key matches a NULL key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.operators.joins import after_latest
@@ -45,6 +45,23 @@ def keep_earliest_file(batch: DataFrame, key: str, order: str = "filename") -> D
     return batch.join(first, same, "left_semi")
 
 
+def insert_earliest(batch: DataFrame, target: DataFrame, key: str, order: str | Column = "filename") -> DataFrame:
+    """Rows of ``batch`` from the earliest file (by ``order``) holding their key, if ``target`` lacks it.
+
+    This equals :func:`keep_earliest_file` before :func:`merge_insert_only` for keys that are
+    never NULL, such as digests. Which rows to insert is settled on keys alone, so whole rows
+    cross the network once.
+    """
+    order = F.col(order) if isinstance(order, str) else order
+    keys = batch.select(key, order.alias("__order"), F.lit(False).alias("__stored")).unionByName(
+        target.select(key, F.lit(True).alias("__stored")), allowMissingColumns=True)
+    new = keys.groupBy(F.col(key).alias("__key")).agg(
+        F.min("__order").alias("__first"), F.max("__stored").alias("__stored")).where(~F.col("__stored"))
+    # An equality would also spread the rows by file, apart from their keys.
+    earliest = F.coalesce(order <= F.col("__first"), F.col("__first").isNull())
+    return batch.join(new, (F.col(key) == F.col("__key")) & earliest, "left_semi")
+
+
 def load_incremental(df: DataFrame, target: DataFrame | None, ts: str) -> DataFrame:
     """Rows to append: everything on a first load, else rows later than the target's latest.
 

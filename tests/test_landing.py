@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from meterbox.operators.merges import keep_earliest_file, merge_insert_only
+from meterbox.operators.merges import insert_earliest, keep_earliest_file, merge_insert_only
 from meterbox.plans import deliveries, landing, schedule
 from meterbox.plans import checks_sql, landing_sql
 from tests.compare import assert_same_rows, duck, plan_text
@@ -144,3 +144,27 @@ def test_repeated_schedule_inserts_nothing(spark, sf0001, scratch_dir):
     assert [r.month_rows for r in twice] == [r.month_rows for r in once] and once[0].inserted_rows > 0
     assert {r.file_name: r.month_rows for r in once}["green_tripdata_2019-03.csv"] == 0
     assert not any(r.inserted_rows for r in twice)
+
+
+def test_earliest_new_rows_cross_the_network_once(spark):
+    # Keys, files and notes made up for the test.
+    batch = spark.sql("""SELECT CONCAT('k', id % 7) AS k, IF(id % 5 = 0, NULL, CONCAT('f', id % 3)) AS filename,
+                                CONCAT('note ', id) AS note FROM range(60)
+                         UNION ALL SELECT 'k9', NULL, 'no file'""")
+    target = spark.sql("SELECT CONCAT('k', id) AS k FROM range(3)")
+    inserted = insert_earliest(batch, target, "k")
+    want = merge_insert_only(keep_earliest_file(batch, "k"), target, "k")
+    assert sorted(map(str, inserted.collect())) == sorted(map(str, want.collect())) != []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(insert_earliest(batch, target, "k"), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 2
+
+
+def test_inserted_rows_of_a_month_stay_the_same_after_the_append(spark, sf0001, scratch_dir):
+    raw = spark.read.parquet(f"{sf0001}/green_trips.parquet").where("source_file LIKE '%2019-03%'")
+    inserted = landing.land_month(spark, "green", raw, f"{scratch_dir}/landed")
+    assert landing.land_month(spark, "green", raw, f"{scratch_dir}/landed").count() == 0
+    assert inserted.count() == raw.count() == landing.read_landed(spark, "green", f"{scratch_dir}/landed").count()
