@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.operators.joins import broadcast_if_small
-from meterbox.operators.merges import merge_insert_only
+from meterbox.operators.merges import insert_earliest
 from meterbox.operators.writers import by_partition_value, ensure_table, table_exists
 from meterbox.plans import landing
 from meterbox.plans.warehouse import (
@@ -42,17 +42,17 @@ def _loaded_files(spark: SparkSession, log_path: str) -> DataFrame:
     return ensure_table(spark, log_path, struct_of([("file_name", "string"), ("batch_id", "bigint")]))
 
 
-def _new_files_only(spark: SparkSession, batch: DataFrame, log_path: str) -> DataFrame:
-    """Rows of files whose name no earlier batch loaded, from each name's first delivery.
+def _new_files_only(spark: SparkSession, batch: DataFrame, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of files whose name no earlier batch loaded, from each name's first delivery; and those files.
 
     A micro-batch may hold several deliveries of one file name; only the
     earliest delivery (the first folder by name) counts, so a re-delivery
     adds nothing even when both copies arrive in the same batch.
     """
     seen = _loaded_files(spark, log_path).select(F.col("file_name").alias("source_file"))
-    fresh = batch.join(seen, "source_file", "left_anti")
-    first = fresh.groupBy("source_file").agg(F.min("__delivery").alias("__delivery"))
-    return fresh.join(first, ["source_file", "__delivery"], "left_semi").drop("__delivery")
+    first = batch.where("source_file IS NOT NULL").groupBy("source_file").agg(F.min("__delivery").alias("__delivery"))
+    files = broadcast_if_small(first.join(seen, "source_file", "left_anti"), materialize=True)
+    return batch.join(files, ["source_file", "__delivery"], "left_semi").drop("__delivery"), files
 
 
 def _delivered_stream(spark: SparkSession, feed: str, source: str,
@@ -70,26 +70,21 @@ def _delivered_stream(spark: SparkSession, feed: str, source: str,
         F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1).alias("__delivery"))
 
 
-def _log_files(spark: SparkSession, rows: DataFrame, log_path: str, batch_id: int) -> None:
-    (rows.select(F.col("source_file").alias("file_name")).distinct()
-     .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def _log_files(files: DataFrame, log_path: str, batch_id: int) -> None:
+    (files.select(F.col("source_file").alias("file_name"), F.lit(batch_id).cast("bigint").alias("batch_id"))
      .write.mode("append").parquet(log_path))
 
 
-def _earliest_by_arrival(batch: DataFrame, arrival: DataFrame | None) -> DataFrame:
+def _new_by_arrival(batch: DataFrame, target: DataFrame, arrival: DataFrame | None) -> DataFrame:
     # Within one micro-batch holding several files, an identity keeps the rows
     # of the file that arrived first; files missing from the arrival order come
     # after all others, by name.
     if arrival is None:
-        ranked = batch.withColumn("__rank", F.lit(None).cast("int"))
-    else:
-        ranked = batch.join(broadcast_if_small(arrival.select(
-            F.col("file_name").alias("filename"), F.col("arrival_rank").alias("__rank"))),
-            "filename", "left")
-    ranked = ranked.withColumn("__order", F.struct(F.col("__rank").isNull(), "__rank", "filename"))
-    first = ranked.groupBy(F.col("unique_row_id").alias("__id")).agg(F.min("__order").alias("__first"))
-    same = (F.col("unique_row_id") == F.col("__id")) & F.col("__order").eqNullSafe(F.col("__first"))
-    return ranked.join(first, same, "left_semi").drop("__rank", "__order")
+        return insert_earliest(batch, target, "unique_row_id")
+    ranked = batch.join(broadcast_if_small(arrival.select(
+        F.col("file_name").alias("filename"), F.col("arrival_rank").alias("__rank"))), "filename", "left")
+    order = F.struct(F.col("__rank").isNull(), "__rank", "filename")
+    return insert_earliest(ranked, target, "unique_row_id", order).select(*batch.columns)
 
 
 def arrival_order(deliveries: DataFrame, feed: str | None = None) -> DataFrame:
@@ -123,14 +118,13 @@ def ingest_arrivals(spark: SparkSession, feed: str, source: str, target_path: st
     order = None if arrival is None else arrival.cache()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpointed(_new_files_only(spark, batch, log_path))
+        fresh, files = _new_files_only(spark, batch, log_path)
         rows = landing.with_pickup_month(feed, landing.fingerprint_file(feed, fresh))
         target = spark.read.schema(stored).parquet(target_path)
         pruned = landing.prune_to_days(target, rows, landing.LANDED_PARTITION)
-        inserted = merge_insert_only(_earliest_by_arrival(rows, order), pruned, "unique_row_id")
-        (by_partition_value(checkpointed(inserted), landing.LANDED_PARTITION).write
+        (by_partition_value(_new_by_arrival(rows, pruned, order), landing.LANDED_PARTITION).write
          .mode("append").partitionBy(landing.LANDED_PARTITION).parquet(target_path))
-        _log_files(spark, fresh, log_path, batch_id)
+        _log_files(files, log_path, batch_id)
 
     stream = _delivered_stream(spark, feed, source, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(merge)
@@ -155,7 +149,7 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
 
     def merge(feed: str):
         def run(batch: DataFrame, batch_id: int) -> None:
-            fresh = checkpointed(_new_files_only(spark, batch, log_path))
+            fresh, files = _new_files_only(spark, batch, log_path)
             trips = (as_yellow_trips(stage_yellow(fresh)) if feed == "yellow"
                      else as_green_trips(stage_green(fresh)))
             month = F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month")
@@ -176,7 +170,7 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
             (by_partition_value(mart, "month_key").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("month_key")
              .parquet(mart_path))
-            _log_files(spark, fresh, log_path, batch_id)
+            _log_files(files, log_path, batch_id)
         return run
 
     for feed, source in sources.items():

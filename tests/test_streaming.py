@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+from urllib.parse import urlparse
 
 from meterbox.plans import landing
 from meterbox.schemas import GREEN_COLUMNS
+from meterbox.session import checkpointed
 from meterbox.streaming import arrivals
 
 
@@ -44,6 +47,20 @@ def test_restart_redelivery_and_order(spark, scratch_dir):
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_a_batch_stores_no_copy_of_its_rows(spark, scratch_dir):
+    # Trips made up for the test: the file that arrived first keeps the trip that both hold.
+    a, b = "green_tripdata_2020-01.csv", "green_tripdata_2020-02.csv"
+    for number, (name, fares) in enumerate([(a, [5.0, 6.0]), (b, [5.0, 7.0])]):
+        _deliver(_rows(spark, name, [(1, 1, fare) for fare in fares]), f"{scratch_dir}/incoming", number)
+    order = spark.createDataFrame([(b, 1), (a, 2)], "file_name string, arrival_rank int")
+    checkpointed(spark.range(1))
+    kept = set(glob.glob(f"{urlparse(spark.sparkContext.getCheckpointDir()).path}/*"))
+    landed = arrivals.ingest_arrivals(spark, "green", f"{scratch_dir}/incoming/*/*.parquet", f"{scratch_dir}/landed",
+                                      f"{scratch_dir}/ckpt", order)
+    assert sorted((r.fare_amount, r.filename) for r in landed.collect()) == [(5.0, b), (6.0, a), (7.0, b)]
+    assert kept and set(glob.glob(f"{urlparse(spark.sparkContext.getCheckpointDir()).path}/*")) == kept
+
+
 def test_only_touched_months_are_read(spark, scratch_dir):
     trips = spark.sql("""SELECT id, IF(id < 3, make_date(2020, CAST(id + 1 AS INT), 1), NULL) AS pickup_month
                          FROM range(4)""")
