@@ -10,25 +10,28 @@ a batch after a failure inserts nothing twice.
 * :func:`ingest_arrivals` keeps a landed table (insert-only on the row
   fingerprint).
 * :func:`maintain_zone_revenue` keeps the deduplicated trips and the monthly
-  mart current: a batch touches only the pickup months of its trips, and
-  only those month partitions of the state and the mart are rewritten.
+  mart current: a batch touches only the pickup months of its feed's trips, and
+  only those months of the feed's state and mart are written.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbox.operators.aggregates import collapse_duplicates
 from meterbox.operators.joins import broadcast_if_small
 from meterbox.operators.merges import insert_earliest
-from meterbox.operators.writers import by_partition_value, ensure_table, table_exists
+from meterbox.operators.monthly import MonthlyTable, months_in
+from meterbox.operators.writers import by_partition_value, ensure_table
 from meterbox.plans import landing
 from meterbox.plans.warehouse import (
-    CLEAN_COLUMNS, DEDUP_KEYS, as_green_trips, as_yellow_trips, clean_trips, monthly_zone_revenue, stage_green,
-    stage_yellow, trip_fact,
+    DEDUP_KEYS, as_green_trips, as_yellow_trips, label_payments, monthly_zone_revenue, stage_green, stage_yellow,
+    trip_fact, with_trip_id,
 )
-from meterbox.schemas import FEED_COLUMNS, struct_of
-from meterbox.session import checkpointed
+from meterbox.schemas import CLEAN_COLUMNS, FACT_CONTRACT, FEED_COLUMNS, struct_of
 
 FILE_LOG_SCHEMA = "file_name string, batch_id bigint"
 
@@ -138,38 +141,33 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the monthly zone revenue mart current as trip files of both feeds arrive.
 
-    State is the deduplicated trips (per-key column minimums) partitioned by
-    pickup month. For each batch, the keys it touches are re-collapsed with
-    their stored minimums (MIN is associative), the touched month partitions
-    of the state are rewritten, and the mart rows of those months are
-    recomputed. Returns the mart after all available files.
+    State is the deduplicated trips (per-key column minimums) of each feed by
+    pickup month. A batch's trips are collapsed together with the stored
+    minimums of their months (MIN is associative), which replaces those months
+    of the state, and the mart rows of those months are recomputed. Trips of
+    two feeds never share a key or a mart row, so a batch leaves the other
+    feed's tables alone. Returns the mart after all available files.
     """
-    state_path, mart_path = f"{root}/clean_trips", f"{root}/monthly_zone_revenue"
     log_path = f"{root}/loaded_files"
+    types = dict(FACT_CONTRACT)
+    columns = [c for c in CLEAN_COLUMNS if c != "trip_id"]
+    mart_schema = monthly_zone_revenue(spark.createDataFrame([], struct_of(FACT_CONTRACT))).schema
+    states = {feed: MonthlyTable(spark, f"{root}/clean_trips_{feed}", struct_of([(c, types[c]) for c in columns]),
+                                 "pickup_datetime") for feed in sources}
+    marts = {feed: MonthlyTable(spark, f"{root}/monthly_zone_revenue_{feed}", mart_schema, "revenue_month")
+             for feed in sources}
 
     def merge(feed: str):
+        state, mart = states[feed], marts[feed]
+
         def run(batch: DataFrame, batch_id: int) -> None:
             fresh, files = _new_files_only(spark, batch, log_path)
             trips = (as_yellow_trips(stage_yellow(fresh)) if feed == "yellow"
                      else as_green_trips(stage_green(fresh)))
-            month = F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month")
-            incoming = clean_trips(trips, payments, encode_strings=False).select("*", month)
-            if table_exists(spark, state_path):
-                stored = landing.prune_to_days(spark.read.parquet(state_path), trips.select(month), "pickup_month")
-            else:
-                stored = None
-            merged = incoming if stored is None else incoming.unionByName(stored)
-            others = [c for c in CLEAN_COLUMNS if c not in DEDUP_KEYS]
-            state = checkpointed(merged.groupBy(*DEDUP_KEYS, "pickup_month")
-                                 .agg(*[F.min(c).alias(c) for c in others]))
-            (by_partition_value(state, "pickup_month").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month")
-             .parquet(state_path))
-            fact = trip_fact(state.select(*CLEAN_COLUMNS), zones)
-            mart = monthly_zone_revenue(fact).withColumn("month_key", F.col("revenue_month"))
-            (by_partition_value(mart, "month_key").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("month_key")
-             .parquet(mart_path))
+            months = months_in(trips, "pickup_datetime")
+            both = label_payments(trips, payments).select(*columns).unionByName(state.read(months))
+            state.replace(collapse_duplicates(both, DEDUP_KEYS, [c for c in columns if c not in DEDUP_KEYS]), months)
+            mart.replace(monthly_zone_revenue(trip_fact(with_trip_id(state.read(months)), zones)), months)
             _log_files(files, log_path, batch_id)
         return run
 
@@ -179,4 +177,4 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
                  .option("checkpointLocation", f"{checkpoint}/{feed}")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-    return spark.read.parquet(mart_path).drop("month_key")
+    return reduce(DataFrame.unionByName, (mart.read() for mart in marts.values()))

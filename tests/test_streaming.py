@@ -7,7 +7,10 @@ import glob
 import os
 from urllib.parse import urlparse
 
+from pyspark.sql import functions as F
+
 from meterbox.plans import landing
+from meterbox.plans.warehouse import all_trips, clean_trips, monthly_zone_revenue, stage_green, stage_yellow, trip_fact
 from meterbox.schemas import GREEN_COLUMNS
 from meterbox.session import checkpointed
 from meterbox.streaming import arrivals
@@ -61,6 +64,24 @@ def test_a_batch_stores_no_copy_of_its_rows(spark, scratch_dir):
     assert kept and set(glob.glob(f"{urlparse(spark.sparkContext.getCheckpointDir()).path}/*")) == kept
 
 
+def test_files_of_one_feed_leave_the_other_feeds_months_unwritten(spark, sf0001, scratch_dir):
+    payments, zones = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("payment_types", "taxi_zones"))
+    month = lambda feed: spark.read.parquet(f"{sf0001}/{feed}_trips.parquet").where("source_file LIKE '%2019-03%'")
+    files = lambda: {f for f in glob.glob(f"{scratch_dir}/mart/**/*.parquet", recursive=True) if "yellow" in f}
+    sources = {feed: f"{scratch_dir}/{feed}/*/*.parquet" for feed in ("yellow", "green")}
+    run = lambda: arrivals.maintain_zone_revenue(spark, sources, f"{scratch_dir}/mart", f"{scratch_dir}/ckpt",
+                                                 payments, zones)
+    _deliver(month("yellow"), f"{scratch_dir}/yellow", 0)
+    _deliver(month("green").limit(9), f"{scratch_dir}/green", 0)
+    run()
+    before = files()
+    _deliver(month("green").withColumn("source_file", F.lit("again.csv")), f"{scratch_dir}/green", 1)
+    mart = run()
+    fact = trip_fact(clean_trips(all_trips(stage_green(month("green")), stage_yellow(month("yellow"))), payments), zones)
+    assert sorted(map(str, mart.collect())) == sorted(map(str, monthly_zone_revenue(fact).collect()))
+    assert before and files() == before
+
+
 def test_only_touched_months_are_read(spark, scratch_dir):
     trips = spark.sql("""SELECT id, IF(id < 3, make_date(2020, CAST(id + 1 AS INT), 1), NULL) AS pickup_month
                          FROM range(4)""")
