@@ -148,9 +148,9 @@ def test_repeated_schedule_inserts_nothing(spark, sf0001, scratch_dir):
 
 def test_earliest_new_rows_cross_the_network_once(spark):
     # Keys, files and notes made up for the test.
-    batch = spark.sql("""SELECT CONCAT('k', id % 7) AS k, IF(id % 5 = 0, NULL, CONCAT('f', id % 3)) AS filename,
-                                CONCAT('note ', id) AS note FROM range(60)
-                         UNION ALL SELECT 'k9', NULL, 'no file'""")
+    batch = spark.sql("""SELECT IF(id = 60, 'k9', CONCAT('k', id % 7)) AS k,
+                                IF(id % 5 = 0, NULL, CONCAT('f', id % 3)) AS filename,
+                                CONCAT('note ', id) AS note FROM range(61)""")
     target = spark.sql("SELECT CONCAT('k', id) AS k FROM range(3)")
     inserted = insert_earliest(batch, target, "k")
     want = merge_insert_only(keep_earliest_file(batch, "k"), target, "k")
