@@ -30,7 +30,8 @@ def month_of(ts: str | Column) -> Column:
 
 def months_in(rows: DataFrame, ts: str) -> list[str]:
     """Labels of the months that rows fall in. There are few, however many the rows."""
-    return sorted(r[0] for r in rows.select(month_of(ts)).distinct().collect())
+    firsts = rows.select(F.trunc(ts, "month").alias("first")).distinct()
+    return sorted(r[0] for r in firsts.select(month_of("first")).collect())
 
 
 class MonthlyTable:

@@ -1,9 +1,10 @@
 """Trip files that are delivered again: replace what a file brought, month by month.
 
 A trip's columns are minimums over all rows of the trip, so a file's rows can't be taken
-out of the trip fact. Beside it, a table keeps the minimums of each trip within each file.
-A corrected file replaces its own minimums there; the fact and the monthly revenue mart are
-then built anew for the months that the file's old or new rows fall in.
+out of the trip fact. Beside it, a table keeps the staged trips that each file brought.
+A corrected file replaces its own trips there; the fact and the monthly revenue mart are
+then built anew for the months that the file's old or new rows fall in. Trips collapse only
+there, once for all files, since a minimum over files needs no minimums of each file.
 """
 
 from __future__ import annotations
@@ -12,11 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.operators.monthly import MonthlyTable, months_in
-from meterbox.plans.warehouse import (
-    DEDUP_KEYS, collapse_trips, label_payments, monthly_zone_revenue, trip_fact, with_trip_id,
-)
+from meterbox.plans.warehouse import collapse_trips, label_payments, monthly_zone_revenue, trip_fact, with_trip_id
 from meterbox.schemas import CLEAN_COLUMNS, FACT_CONTRACT, struct_of
-from meterbox.session import checkpointed
 
 FILE = "source_file"
 
@@ -40,11 +38,12 @@ class TripTables:
         the same files twice, or in another order, ends in the same tables. Returns the
         months written.
         """
-        labelled = label_payments(trips, self.payments)
-        added = checkpointed(collapse_trips(labelled, self.payments, [FILE, *DEDUP_KEYS]))
+        added = label_payments(trips, self.payments).select(*self.by_file.schema.fieldNames())
         from_replaced = F.coalesce(F.col(FILE).isin(replaced), F.lit(False))
-        removed = self.by_file.read().where(from_replaced) if replaced else added.limit(0)
-        months = sorted({*months_in(added, "pickup_datetime"), *months_in(removed, "pickup_datetime")})
+        touched = set(months_in(trips, "pickup_datetime"))
+        if replaced:
+            touched |= set(months_in(self.by_file.read().where(from_replaced), "pickup_datetime"))
+        months = sorted(touched)
         kept = self.by_file.read(months).where(~from_replaced)
         self.by_file.replace(kept.unionByName(added), months)
         self.rebuild(months)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from meterbox.operators.monthly import MonthlyTable, months_in
 from meterbox.plans.corrections import TripTables
 from meterbox.plans.warehouse import all_trips, clean_trips, monthly_zone_revenue, stage_green, stage_yellow, trip_fact
+from meterbox.session import checkpointed
 from meterbox.sources.tables import read_table
 
 
@@ -48,6 +51,16 @@ def test_replaced_files_equal_a_rebuild(spark, trips, lookups, scratch_dir):
     assert {m for m in after if after[m] != before[m]} == months < set(before)
 
 
+def test_loading_stores_no_copy_of_the_trips(spark, trips, lookups, scratch_dir):
+    checkpointed(spark.range(1))
+    stored = lambda: set(glob.glob(f"{urlparse(spark.sparkContext.getCheckpointDir()).path}/*"))
+    tables, before = TripTables(spark, scratch_dir, *lookups), stored()
+    months = tables.load_files(trips.where("source_file LIKE '%2019-03%'"), [])
+    assert months == months_in(tables.fact.read(), "pickup_datetime") != []
+    # Only the codes of the two text columns are kept, once for all files.
+    assert before and len(stored() - before) == 2
+
+
 def test_months_are_replaced_whole(spark, scratch_dir):
     # Rows made up for the test.
     pick = random.Random(5)
