run_monthly_schedule: bring trips together once for month tables and the daily table

Symptom: Loading monthly files into the table by pickup date moved every trip over the network three times, each time with its digest and 38-digit decimals.
Evidence: Over 0.01 GB (199,920 trips), 81 MB were shuffled and 2,005,183 rows read. Whole trips were shuffled for the month tables, for the merge and for the daily table; trips with digests and decimals took about 130 bytes each, as delivered about 66.
Fix: The merge now marks which delivered trips are new. Trips are then brought together by file and pickup date once, and both tables are written from that copy, where digests and decimals are worked out. Pickup dates are collected once to pick the stored days to compare with.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1634 -> 1528 s, shuffle 7.95 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.08 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 302 -> 470 MB; at 6 GB of input CPU 7052 -> 6401 s, shuffle 47.52 -> 22.09 GB, spill 0.00 -> 0.00 GB, read 13.52 -> 6.45 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 336 -> 570 MB; with hot keys, at 1 GB of input CPU 1605 -> 1474 s, shuffle 7.98 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.07 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 302 -> 503 MB.

@@ -45,12 +45,14 @@ def keep_earliest_file(batch: DataFrame, key: str, order: str = "filename") -> D
     return batch.join(first, same, "left_semi")
 
 
-def insert_earliest(batch: DataFrame, target: DataFrame, key: str, order: str | Column = "filename") -> DataFrame:
+def insert_earliest(batch: DataFrame, target: DataFrame, key: str, order: str | Column = "filename",
+                    mark: str | None = None) -> DataFrame:
     """Rows of ``batch`` from the earliest file (by ``order``) holding their key, if ``target`` lacks it.
 
     This equals :func:`keep_earliest_file` before :func:`merge_insert_only` for keys that are
     never NULL, such as digests. Which rows to insert is settled on keys alone, so whole rows
-    cross the network once.
+    cross the network once. With ``mark``, all rows are kept and a column of that name tells
+    which ones to insert.
     """
     order = F.col(order) if isinstance(order, str) else order
     keys = batch.select(key, order.alias("__order"), F.lit(False).alias("__stored")).unionByName(
@@ -59,7 +61,10 @@ def insert_earliest(batch: DataFrame, target: DataFrame, key: str, order: str |
         F.min("__order").alias("__first"), F.max("__stored").alias("__stored")).where(~F.col("__stored"))
     # An equality would also spread the rows by file, apart from their keys.
     earliest = F.coalesce(order <= F.col("__first"), F.col("__first").isNull())
-    return batch.join(new, (F.col(key) == F.col("__key")) & earliest, "left_semi")
+    first = (F.col(key) == F.col("__key")) & earliest
+    if mark is None:
+        return batch.join(new, first, "left_semi")
+    return batch.join(new, first, "left").select(*batch.columns, F.col("__key").isNotNull().alias(mark))
 
 
 def load_incremental(df: DataFrame, target: DataFrame | None, ts: str) -> DataFrame:

@@ -30,13 +30,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def by_partition_value(df: DataFrame, column: str) -> DataFrame:
-    """Bring the rows of each value of a partition column together for writing.
+def by_partition_value(df: DataFrame, *columns: str) -> DataFrame:
+    """Bring the rows of each value of the partition columns together for writing.
 
     Adaptive execution splits a value too large for one task over several
     writers and lets one task write many small values.
     """
-    return df.hint("rebalance", F.col(column))
+    return df.hint("rebalance", *(F.col(c) for c in columns))
 
 
 def write_by_day(df: DataFrame, path: str, ts: str, day_column: str = "pickup_date") -> None:

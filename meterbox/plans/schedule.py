@@ -27,10 +27,9 @@ def replay_schedule(spark: SparkSession, feed: str, raw: DataFrame, first: str,
     runs = spark.createDataFrame(
         [(feed, m.replace(hour=LOAD_HOURS[feed]), landing.month_file(feed, m.year, m.month)) for m in months],
         "feed string, scheduled_at timestamp_ntz, file_name string")
-    staged, inserted = landing.merge_daily(spark, feed, landing.read_months(raw, feed, first, last), root)
-    counts = staged.select("filename", F.lit(0).alias("new")).unionByName(inserted.select("filename", F.lit(1).alias("new")))
-    counts = counts.groupBy(F.col("filename").alias("file_name")).agg(
-        F.count_if(F.col("new") == 0).alias("month_rows"), F.count_if(F.col("new") == 1).alias("inserted_rows"))
+    loaded = landing.merge_daily(spark, feed, landing.read_months(raw, feed, first, last), root)
+    counts = loaded.groupBy(F.col("filename").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("month_rows"), F.count_if("inserted").alias("inserted_rows"))
     return broadcast_if_small(runs).join(counts, "file_name", "left").select(
         "feed", "scheduled_at", "file_name", landing.month_table("file_name").alias("month_table"),
         F.coalesce("month_rows", F.lit(0).cast("long")).alias("month_rows"),

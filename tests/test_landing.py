@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterbox.operators.merges import insert_earliest, keep_earliest_file, merge_insert_only
 from meterbox.plans import deliveries, landing, schedule
 from meterbox.plans import checks_sql, landing_sql
+from meterbox.schemas import struct_of
 from tests.compare import assert_same_rows, duck, plan_text
 
 LOADS = ["land_yellow_files", "land_green_files", "land_green_daily", "stage_month_file",
@@ -146,6 +147,26 @@ def test_repeated_schedule_inserts_nothing(spark, sf0001, scratch_dir):
     assert not any(r.inserted_rows for r in twice)
 
 
+def test_daily_merge_brings_rows_together_once_as_delivered(spark, sf0001, scratch_dir, monkeypatch):
+    raw = spark.read.parquet(f"{sf0001}/green_trips.parquet")
+    # Rows without a pickup, a vendor or a file, and repeats, made up for the test.
+    odd = raw.limit(40).withColumns({"lpep_pickup_datetime": F.lit(None).cast("timestamp_ntz"), "VendorID": F.lit(None)})
+    raw = raw.unionByName(odd).unionByName(odd.withColumn("source_file", F.lit(None))).unionByName(raw.limit(9)).cache()
+    moved, bring = [], landing.by_partition_value
+    monkeypatch.setattr(landing, "by_partition_value", lambda df, *by: moved.append(df) or bring(df, *by))
+    loaded = landing.merge_daily(spark, "green", raw, scratch_dir)
+    assert len(moved) == 1
+    assert not [kind for _, kind in moved[0].dtypes if kind == "binary" or kind.startswith("decimal")]
+
+    rows = landing.fingerprint_daily("green", raw)
+    want = insert_earliest(rows, rows.limit(0), "unique_row_id")
+    texts = lambda df: sorted(map(str, df.select(*rows.columns).collect()))
+    schema = struct_of(landing.daily_columns("green"))
+    assert texts(spark.read.schema(schema).parquet(f"{scratch_dir}/monthly")) == texts(rows)
+    assert texts(spark.read.schema(schema).parquet(f"{scratch_dir}/by_day")) == texts(want)
+    assert loaded.count() == rows.count() > loaded.where("inserted").count() == want.count()
+
+
 def test_earliest_new_rows_cross_the_network_once(spark):
     # Keys, files and notes made up for the test.
     batch = spark.sql("""SELECT IF(id = 60, 'k9', CONCAT('k', id % 7)) AS k,
@@ -155,6 +176,9 @@ def test_earliest_new_rows_cross_the_network_once(spark):
     inserted = insert_earliest(batch, target, "k")
     want = merge_insert_only(keep_earliest_file(batch, "k"), target, "k")
     assert sorted(map(str, inserted.collect())) == sorted(map(str, want.collect())) != []
+    marked = insert_earliest(batch, target, "k", mark="new")
+    assert marked.count() == batch.count()
+    assert sorted(map(str, marked.where("new").drop("new").collect())) == sorted(map(str, want.collect()))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = plan_text(insert_earliest(batch, target, "k"), "simple")
