ingest_yellow_arrivals: find new files and their months in one pass over a batch

Symptom: Each batch of arriving trip files was read six times to merge it into the landed table.
Evidence: Over 173,400 trips in two batches (local run, Spark's event log), 1,715,837 rows were read. Three of the six passes only looked for the months to compare with, and one for the names of new files.
Fix: One pass now lists file names with the months in them. The few rows that it finds give both the new files and the months of the landed table to compare with.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1248 -> 1065 s, shuffle 5.60 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5605 -> 4271 s, shuffle 33.61 -> 33.62 GB, spill 0.00 -> 0.00 GB, read 28.72 -> 20.14 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1354 -> 1084 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.37 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbox.operators.aggregates import collapse_duplicates
@@ -31,7 +31,7 @@ from meterbox.plans.warehouse import (
     DEDUP_KEYS, as_green_trips, as_yellow_trips, label_payments, monthly_zone_revenue, stage_green, stage_yellow,
     trip_fact, with_trip_id,
 )
-from meterbox.schemas import CLEAN_COLUMNS, FACT_CONTRACT, FEED_COLUMNS, struct_of
+from meterbox.schemas import CLEAN_COLUMNS, FACT_CONTRACT, FEED_COLUMNS, FEED_TIMES, struct_of
 
 FILE_LOG_SCHEMA = "file_name string, batch_id bigint"
 
@@ -45,17 +45,22 @@ def _loaded_files(spark: SparkSession, log_path: str) -> DataFrame:
     return ensure_table(spark, log_path, struct_of([("file_name", "string"), ("batch_id", "bigint")]))
 
 
-def _new_files_only(spark: SparkSession, batch: DataFrame, log_path: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of files whose name no earlier batch loaded, from each name's first delivery; and those files.
+def _new_files_only(spark: SparkSession, batch: DataFrame, log_path: str,
+                    month: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows of files whose name no earlier batch loaded, from each name's first delivery; those files; their months.
 
     A micro-batch may hold several deliveries of one file name; only the
     earliest delivery (the first folder by name) counts, so a re-delivery
-    adds nothing even when both copies arrive in the same batch.
+    adds nothing even when both copies arrive in the same batch. Files and
+    the values of ``month`` in them are found in one pass over the batch.
     """
     seen = _loaded_files(spark, log_path).select(F.col("file_name").alias("source_file"))
-    first = batch.where("source_file IS NOT NULL").groupBy("source_file").agg(F.min("__delivery").alias("__delivery"))
-    files = broadcast_if_small(first.join(seen, "source_file", "left_anti"), materialize=True)
-    return batch.join(files, ["source_file", "__delivery"], "left_semi").drop("__delivery"), files
+    held = batch.where("source_file IS NOT NULL").select("source_file", "__delivery", month.alias("month")).distinct()
+    held = broadcast_if_small(held.join(seen, "source_file", "left_anti"), materialize=True)
+    first = held.groupBy("source_file").agg(F.min("__delivery").alias("__delivery"))
+    files = broadcast_if_small(first, materialize=True)
+    new = lambda rows: rows.join(files, ["source_file", "__delivery"], "left_semi")
+    return new(batch).drop("__delivery"), files, new(held).select("month").distinct()
 
 
 def _delivered_stream(spark: SparkSession, feed: str, source: str,
@@ -121,10 +126,11 @@ def ingest_arrivals(spark: SparkSession, feed: str, source: str, target_path: st
     order = None if arrival is None else arrival.cache()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh, files = _new_files_only(spark, batch, log_path)
+        fresh, files, months = _new_files_only(spark, batch, log_path, landing.pickup_month(feed))
         rows = landing.with_pickup_month(feed, landing.fingerprint_file(feed, fresh))
         target = spark.read.schema(stored).parquet(target_path)
-        pruned = landing.prune_to_days(target, rows, landing.LANDED_PARTITION)
+        months = months.withColumnRenamed("month", landing.LANDED_PARTITION)
+        pruned = landing.prune_to_days(target, months, landing.LANDED_PARTITION)
         (by_partition_value(_new_by_arrival(rows, pruned, order), landing.LANDED_PARTITION).write
          .mode("append").partitionBy(landing.LANDED_PARTITION).parquet(target_path))
         _log_files(files, log_path, batch_id)
@@ -161,10 +167,10 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
         state, mart = states[feed], marts[feed]
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            fresh, files = _new_files_only(spark, batch, log_path)
+            fresh, files, held = _new_files_only(spark, batch, log_path, F.trunc(FEED_TIMES[feed][0], "month"))
             trips = (as_yellow_trips(stage_yellow(fresh)) if feed == "yellow"
                      else as_green_trips(stage_green(fresh)))
-            months = months_in(trips, "pickup_datetime")
+            months = months_in(held, "month")
             both = label_payments(trips, payments).select(*columns).unionByName(state.read(months))
             state.replace(collapse_duplicates(both, DEDUP_KEYS, [c for c in columns if c not in DEDUP_KEYS]), months)
             mart.replace(monthly_zone_revenue(trip_fact(with_trip_id(state.read(months)), zones)), months)

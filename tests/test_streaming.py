@@ -64,6 +64,22 @@ def test_a_batch_stores_no_copy_of_its_rows(spark, scratch_dir):
     assert kept and set(glob.glob(f"{urlparse(spark.sparkContext.getCheckpointDir()).path}/*")) == kept
 
 
+def test_months_to_compare_with_are_found_without_reading_the_batch_again(spark, scratch_dir, monkeypatch):
+    # Trips made up for the test: one without any time, and a file delivered twice at once.
+    name, asked, prune = "green_tripdata_2020-01.csv", [], landing.prune_to_days
+    trips = _rows(spark, name, [(1, 1, 5.0), (1, 2, 6.0)])
+    trips = trips.unionByName(trips.limit(1).withColumn("lpep_pickup_datetime", F.lit(None).cast("timestamp_ntz")))
+    for number in (0, 1):
+        _deliver(trips, f"{scratch_dir}/incoming", number)
+    monkeypatch.setattr(landing, "prune_to_days", lambda target, days, by: asked.append(days) or prune(target, days, by))
+    landed = arrivals.ingest_arrivals(spark, "green", f"{scratch_dir}/incoming/*/*.parquet", f"{scratch_dir}/landed",
+                                      f"{scratch_dir}/ckpt")
+    assert landed.count() == 3
+    os.rename(f"{scratch_dir}/incoming", f"{scratch_dir}/elsewhere")
+    months, = asked
+    assert {r.pickup_month for r in months.collect()} == {dt.date(2020, 1, 1), None}
+
+
 def test_files_of_one_feed_leave_the_other_feeds_months_unwritten(spark, sf0001, scratch_dir):
     payments, zones = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("payment_types", "taxi_zones"))
     month = lambda feed: spark.read.parquet(f"{sf0001}/{feed}_trips.parquet").where("source_file LIKE '%2019-03%'")
