@@ -157,6 +157,8 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
     log_path = f"{root}/loaded_files"
     types = dict(FACT_CONTRACT)
     columns = [c for c in CLEAN_COLUMNS if c != "trip_id"]
+    others = [c for c in columns if c not in DEDUP_KEYS]
+    texts = [c for c in others if types[c] == "string"]
     mart_schema = monthly_zone_revenue(spark.createDataFrame([], struct_of(FACT_CONTRACT))).schema
     states = {feed: MonthlyTable(spark, f"{root}/clean_trips_{feed}", struct_of([(c, types[c]) for c in columns]),
                                  "pickup_datetime") for feed in sources}
@@ -172,7 +174,10 @@ def maintain_zone_revenue(spark: SparkSession, sources: dict[str, str], root: st
                      else as_green_trips(stage_green(fresh)))
             months = months_in(held, "month")
             both = label_payments(trips, payments).select(*columns).unionByName(state.read(months))
-            state.replace(collapse_duplicates(both, DEDUP_KEYS, [c for c in columns if c not in DEDUP_KEYS]), months)
+            # One pass finds the values of all text columns; any of them may hold any of the values.
+            values = both.unpivot([], texts, "column", "value").select("value").distinct()
+            values = dict.fromkeys(texts, broadcast_if_small(values, materialize=True))
+            state.replace(collapse_duplicates(both, DEDUP_KEYS, others, dictionaries=values), months)
             mart.replace(monthly_zone_revenue(trip_fact(with_trip_id(state.read(months)), zones)), months)
             _log_files(files, log_path, batch_id)
         return run

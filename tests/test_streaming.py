@@ -9,9 +9,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from meterbox.operators.monthly import MonthlyTable
 from meterbox.plans import landing
 from meterbox.plans.warehouse import all_trips, clean_trips, monthly_zone_revenue, stage_green, stage_yellow, trip_fact
-from meterbox.schemas import GREEN_COLUMNS
+from meterbox.schemas import CLEAN_COLUMNS, FACT_CONTRACT, GREEN_COLUMNS, struct_of
 from meterbox.session import checkpointed
 from meterbox.streaming import arrivals
 
@@ -80,6 +81,25 @@ def test_months_to_compare_with_are_found_without_reading_the_batch_again(spark,
     assert {r.pickup_month for r in months.collect()} == {dt.date(2020, 1, 1), None}
 
 
+def test_stored_texts_stay_minimums_and_are_listed_in_one_pass(spark, sf0001, scratch_dir, monkeypatch):
+    # Flags made up for the test: each file brings another flag for the same trip.
+    payments, zones = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("payment_types", "taxi_zones"))
+    given, collapse = [], arrivals.collapse_duplicates
+    monkeypatch.setattr(arrivals, "collapse_duplicates", lambda *args, dictionaries=None: given.append(
+        dictionaries) or collapse(*args, dictionaries=dictionaries))
+    for number, (flag, want) in enumerate([("N", "N"), ("Y", "N"), (None, "N"), ("A", "A")]):
+        trip = _rows(spark, f"{number}.csv", [(1, 1, 5.0)]).withColumn("store_and_fwd_flag", F.lit(flag).cast("string"))
+        _deliver(trip, f"{scratch_dir}/green", number)
+        arrivals.maintain_zone_revenue(spark, {"green": f"{scratch_dir}/green/*/*.parquet"}, f"{scratch_dir}/mart",
+                                       f"{scratch_dir}/ckpt", payments, zones)
+        fact = struct_of([(c, t) for c, t in FACT_CONTRACT if c in CLEAN_COLUMNS and c != "trip_id"])
+        stored = MonthlyTable(spark, f"{scratch_dir}/mart/clean_trips_green", fact, "pickup_datetime").read()
+        assert [r.store_and_fwd_flag for r in stored.collect()] == [want]
+    os.rename(f"{scratch_dir}/green", f"{scratch_dir}/elsewhere")
+    for column in ("store_and_fwd_flag", "payment_type_description"):
+        assert {r.value for r in given[-1][column].collect()} == {"A", "N", stored.first().payment_type_description}
+
+
 def test_files_of_one_feed_leave_the_other_feeds_months_unwritten(spark, sf0001, scratch_dir):
     payments, zones = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("payment_types", "taxi_zones"))
     month = lambda feed: spark.read.parquet(f"{sf0001}/{feed}_trips.parquet").where("source_file LIKE '%2019-03%'")
